@@ -66,7 +66,9 @@ def ingest_window(spark: SparkSession, pages: DataFrame, request: dict, robot_ve
 
     limit = request.get("work_limit")
     if limit is not None and limit < 0:
-        raise ValueError("work_limit must not be negative")
+        # A negative limit is refused: the run fails without writing.
+        _write_json(spark, f"{run_dir}/error_summary.json", {"status": "failed", "reason": "negative_limit"})
+        return IngestResult(False, base, reason="negative_limit")
     numbered = limited_arrivals(pages, requests)
     total = pg.unpack_pages(pages).count() if limit is not None else None
     works = pg.parse_page_works(numbered)
