@@ -9,6 +9,13 @@ from bibflow.streaming.refresh_stream import read_output, run_stream
 from bibflow.workspace import new_run_folder, shared_root
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def refresh_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Convert every landed page's convertible works once, as a restartable stream.
 
@@ -18,6 +25,11 @@ def refresh_stream(spark: SparkSession, tables_dir: str, root: str | None = None
     shared_root(spark)
     root = root.rstrip("/") if root else new_run_folder(spark, "stream")
     version = profile(spark, tables_dir, "catalog")["processor_version"]
-    run_stream(spark, tables_dir.rstrip("/"), f"{root}/out", f"{root}/checkpoint", version,
-               file_glob="work_pages.parquet")
+    table = f"{tables_dir.rstrip('/')}/work_pages.parquet"
+    if _is_dir(spark, table):
+        run_stream(spark, table, f"{root}/out", f"{root}/checkpoint", version)
+    else:
+        # A single-file table: stream its folder, restricted to that file name.
+        run_stream(spark, tables_dir.rstrip("/"), f"{root}/out", f"{root}/checkpoint", version,
+                   file_glob="work_pages.parquet")
     return read_output(spark, f"{root}/out")
