@@ -38,23 +38,27 @@ def json_text(v: Column, path: str) -> Column:
     return F.when(member.isNotNull() & ~F.is_variant_null(member), F.to_json(member))
 
 
-def json_kind(v: Column, path: str) -> Column:
-    """The JSON type of a member: missing, null, string, integer, number,
-    boolean, object or array.
+def json_kind_of(member: Column) -> Column:
+    """The JSON type of a variant value: missing (SQL null), null, string,
+    integer, number, boolean, object or array.
 
     Containers are recognised by a cast rather than by their full schema, so a
     large object is never walked just to learn that it is an object.
     """
-    member = F.variant_get(v, path, "variant")
     scalar = F.schema_of_variant(member)
     return (
         F.when(member.isNull(), F.lit("missing"))
         .when(F.is_variant_null(member), F.lit("null"))
-        .when(F.try_variant_get(v, path, "array<variant>").isNotNull(), F.lit("array"))
-        .when(F.try_variant_get(v, path, "map<string,variant>").isNotNull(), F.lit("object"))
+        .when(F.try_variant_get(member, "$", "array<variant>").isNotNull(), F.lit("array"))
+        .when(F.try_variant_get(member, "$", "map<string,variant>").isNotNull(), F.lit("object"))
         .when(scalar == "STRING", F.lit("string"))
         .when((scalar == "BIGINT") | scalar.rlike(r"\ADECIMAL\([0-9]+,0\)\z"), F.lit("integer"))
         .when((scalar == "DOUBLE") | (scalar == "FLOAT") | scalar.startswith("DECIMAL"), F.lit("number"))
         .when(scalar == "BOOLEAN", F.lit("boolean"))
         .otherwise(F.lower(scalar))
     )
+
+
+def json_kind(v: Column, path: str) -> Column:
+    """The JSON type of the member at `path` (see json_kind_of)."""
+    return json_kind_of(F.variant_get(v, path, "variant"))

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bibflow.functions.dates import CONVERSION_DATE, ISO_DATETIME, conversion_date, updated_at
-from bibflow.functions.json import json_kind
+from bibflow.functions.dates import conversion_date, updated_at
+from bibflow.functions.json import json_kind_of
 from bibflow.functions.text import is_work_id, strip_url
 from bibflow.operators.chains import chain_positions
 from bibflow.sources import pages as pg
@@ -144,43 +144,47 @@ OBJECT_FIELDS = ("ids", "biblio", "primary_location", "open_access", "apc_list",
 ARRAY_FIELDS = ("indexed_in", "authorships", "corresponding_author_ids", "corresponding_institution_ids",
                 "topics", "keywords", "concepts", "mesh", "locations", "sustainable_development_goals",
                 "grants", "datasets", "versions", "referenced_works", "related_works", "counts_by_year")
+DECLARED_FIELDS = (*STRING_FIELDS, *INTEGER_FIELDS, "fwci", *BOOLEAN_FIELDS, "publication_date", "updated_date",
+                   *OBJECT_FIELDS, *ARRAY_FIELDS)
+
+
+REQUIRED_FIELDS = ("id", "created_date")
 
 
 def violations(unpacked: DataFrame) -> DataFrame:
-    """One row per schema violation of each unpacked work."""
-    df = unpacked.withColumn("_v", F.try_parse_json("work"))
-    v = F.col("_v")
-
-    def kind(name):
-        return json_kind(v, f"$.{name}")
-
-    def text(name):
-        return F.variant_get(v, f"$.{name}", "string")
-
-    def problem(name, ok, required=False):
-        k = kind(name)
-        absent = k.isin("missing", "null")
-        check = F.when(absent, F.lit("missing") if required else F.lit(None)).when(~ok, F.lit("wrong_type"))
-        return F.when(check.isNotNull(), F.struct(F.lit(name).alias("field"), check.alias("problem")))
-
-    checks = [
-        problem("id", kind("id") == "string", required=True),
-        problem("created_date", (kind("created_date") == "string")
-                & conversion_date(text("created_date")).isNotNull(), required=True),
-        *[problem(n, kind(n) == "string") for n in STRING_FIELDS],
-        *[problem(n, (kind(n) == "integer") | ((kind(n) == "string") & text(n).rlike(r"\A[0-9]+\z")))
-          for n in INTEGER_FIELDS],
-        problem("fwci", kind("fwci").isin("integer", "number")),
-        *[problem(n, kind(n) == "boolean") for n in BOOLEAN_FIELDS],
-        problem("publication_date", (kind("publication_date") == "string")
-                & conversion_date(text("publication_date")).isNotNull()),
-        problem("updated_date", (kind("updated_date") == "string")
-                & text("updated_date").rlike(ISO_DATETIME) & updated_at(text("updated_date")).isNotNull()),
-        *[problem(n, kind(n) == "object") for n in OBJECT_FIELDS],
-        *[problem(n, kind(n) == "array") for n in ARRAY_FIELDS],
-    ]
-    return df.select("request_id", "slice_date", "page_no", "position",
-                     F.inline(F.array_compact(F.array(*checks))))
+    """One row per schema violation of each unpacked work.
+
+    A work's members are exploded into (field, value) rows, so each check is
+    a small expression on one member; only the two required fields need a
+    per-work presence check.
+    """
+    keys = ["request_id", "slice_date", "page_no", "position"]
+    df = unpacked.select(*keys, F.try_parse_json("work").alias("_v"))
+    members = (df.select(*keys, F.explode(F.try_variant_get("_v", "$", "map<string,variant>"))
+                         .alias("field", "_value"))
+               .filter(F.col("field").isin(*REQUIRED_FIELDS, *DECLARED_FIELDS)))
+    kind = json_kind_of(F.col("_value"))
+    text = F.when(kind == "string", F.variant_get(F.col("_value"), "$", "string"))
+    field = F.col("field")
+    ok = (
+        F.when(field == "id", kind == "string")
+        .when(field.isin("created_date", "publication_date"), conversion_date(text).isNotNull())
+        .when(field == "updated_date", updated_at(text).isNotNull())
+        .when(field.isin(*STRING_FIELDS), kind == "string")
+        .when(field.isin(*INTEGER_FIELDS), (kind == "integer") | text.rlike(r"\A[0-9]+\z"))
+        .when(field == "fwci", kind.isin("integer", "number"))
+        .when(field.isin(*BOOLEAN_FIELDS), kind == "boolean")
+        .when(field.isin(*OBJECT_FIELDS), kind == "object")
+        .otherwise(kind == "array")
+    )
+    problem = (F.when(kind == "null", F.when(field.isin(*REQUIRED_FIELDS), F.lit("missing")))
+               .when(~F.coalesce(ok, F.lit(False)), F.lit("wrong_type")))
+    present = members.select(*keys, "field", problem.alias("problem")).filter(F.col("problem").isNotNull())
+    absent = df.select(*keys, F.inline(F.array_compact(F.array(*[
+        F.when(F.variant_get("_v", f"$.{name}", "variant").isNull(),
+               F.struct(F.lit(name).alias("field"), F.lit("missing").alias("problem")))
+        for name in REQUIRED_FIELDS]))))
+    return present.unionByName(absent)
 
 
 def validate_works(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,11 +9,25 @@ TABLES = (
 )
 
 
+# Tables whose rows are large nested records, parsed with CPU-heavy expressions.
+RECORD_TABLES = ("works", "work_pages")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table `<tables_dir>/<name>.parquet`."""
+    """Read one Parquet table `<tables_dir>/<name>.parquet`.
+
+    A record table whose files split into fewer scan tasks than the cluster
+    has cores is spread round-robin over all cores first: its rows are few but
+    expensive, and a large table (many files, many splits) is left as read.
+    """
     if name not in TABLES:
         raise ValueError(f"unknown table {name!r}")
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    if name in RECORD_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def profile(spark: SparkSession, tables_dir: str, import_source: str) -> dict:
