@@ -17,7 +17,7 @@ from bibflow.operators import convert as cv
 from bibflow.operators.identity import identifiers_column, with_identity
 from bibflow.operators.records import (
     annotations_column, authors_column, links_column, locations_column, pagination_column,
-    rebuild_abstract, with_records, with_venue,
+    rebuild_abstract, with_venue,
 )
 from bibflow.sources.tables import profile, read_table
 
@@ -171,13 +171,17 @@ def select_abstracts(spark: SparkSession, tables_dir: str, data_source: str = "c
     """The abstract chosen by data source, tagged with its process."""
     df = works(spark, tables_dir)
     if data_source == "catalog":
-        df = rebuild_abstract(df, "abstract_inverted_index", "_text").withColumn("_process", F.lit("uninverted"))
+        df, process = rebuild_abstract(df, "abstract_inverted_index", "_raw"), "uninverted"
     elif data_source == "solr-mirror":
-        df = df.withColumn("_text", F.col("abstract")).withColumn("_process", F.lit("other"))
+        df, process = df.withColumn("_raw", F.col("abstract")), "other"
     else:
         raise ValueError(f"unknown data source {data_source!r}")
-    return (df.select("seq", F.col("_process").alias("process"), scrub(F.col("_text")).alias("abstract"))
-              .filter(F.col("abstract").isNotNull()))
+    df = df.select("seq", scrub(F.col("_raw")).alias("_text"))
+    # Rows come from a zero-or-one element array rather than a filter, so the
+    # optimizer cannot push a copy of the rebuilt text down into the scan.
+    picked = F.array_compact(F.array(F.when(F.col("_text").isNotNull(), F.struct(
+        F.lit(process).alias("process"), F.col("_text").alias("abstract")))))
+    return df.select("seq", F.inline(picked))
 
 
 def _links(spark: SparkSession, tables_dir: str, column: str, association: str) -> DataFrame:

@@ -52,36 +52,35 @@ def with_identity(works: DataFrame) -> DataFrame:
     w = F.col("work_id_text")
     p = F.col("pubmed_id")
     pubmed_counts = p.isNotNull() & (p != 0)
-    has_identifier = ids.isNotNull() & (_nonempty(w) | _nonempty(F.col("raw_doi")) | pubmed_counts)
-    work_absent = is_placeholder(w)
-    work_ok = work_absent | is_work_id(w)
-    only_doi = ~_nonempty(w) & ~pubmed_counts
-    invalid_doi = F.col("doi_class") == "invalid"
-    status = (
-        F.when(~has_identifier, F.lit("fatal"))
-        .when(~work_ok, F.lit("fatal"))
-        .when(invalid_doi & (only_doi | F.col("bad_date")), F.lit("dropped"))
-        .when(invalid_doi, F.lit("repaired"))
-        .when(F.col("bad_date"), F.lit("fatal"))
-        .otherwise(F.lit("ok"))
+    df = df.select(
+        "*",
+        (ids.isNotNull() & (_nonempty(w) | _nonempty(F.col("raw_doi")) | pubmed_counts)).alias("has_identifier"),
+        is_placeholder(w).alias("_work_absent"),
+        (~_nonempty(w) & ~pubmed_counts).alias("_only_doi"),
     )
-    reason = (
-        F.when(~has_identifier, F.lit("no_identifier"))
-        .when(~work_ok, F.lit("bad_work_id"))
-        .when(invalid_doi & only_doi, F.lit("doi_and_no_identifier"))
-        .when(invalid_doi & F.col("bad_date"), F.lit("doi_and_bad_date"))
-        .when(invalid_doi, F.lit("invalid_doi"))
-        .when(F.col("bad_date"), F.lit("bad_date"))
+    w_ok = F.col("_work_absent") | is_work_id(w)
+    invalid_doi = F.col("doi_class") == "invalid"
+    # One case number per row (first match wins), then status and reason by lookup.
+    case = (
+        F.when(~F.col("has_identifier"), F.lit(0))
+        .when(~w_ok, F.lit(1))
+        .when(invalid_doi & F.col("_only_doi"), F.lit(2))
+        .when(invalid_doi & F.col("bad_date"), F.lit(3))
+        .when(invalid_doi, F.lit(4))
+        .when(F.col("bad_date"), F.lit(5))
+        .otherwise(F.lit(6))
     )
+    df = df.select("*", case.alias("_case"), w_ok.alias("work_id_ok"))
+    statuses = F.array(*[F.lit(x) for x in ("fatal", "fatal", "dropped", "dropped", "repaired", "fatal", "ok")])
+    reasons = F.array(*[F.lit(x) for x in ("no_identifier", "bad_work_id", "doi_and_no_identifier",
+                                             "doi_and_bad_date", "invalid_doi", "bad_date")])
     return df.select(
         "*",
-        F.when(~work_absent & is_work_id(w), w).alias("work_id"),
-        work_ok.alias("work_id_ok"),
-        has_identifier.alias("has_identifier"),
-        status.alias("status"),
-        reason.alias("reason"),
-        F.when(has_identifier & work_ok & invalid_doi, F.col("raw_doi")).alias("invalid_doi"),
-    ).withColumnRenamed("doi_clean", "doi_valid")
+        F.when(~F.col("_work_absent") & is_work_id(w), w).alias("work_id"),
+        F.get(statuses, F.col("_case")).alias("status"),
+        F.get(reasons, F.col("_case")).alias("reason"),
+        F.when(F.col("_case").between(2, 4), F.col("raw_doi")).alias("invalid_doi"),
+    ).drop("_case", "_work_absent", "_only_doi").withColumnRenamed("doi_clean", "doi_valid")
 
 
 IDENTIFIER_TYPE = "struct<identifier: string, identifier_type: string, other_identifier_name: string>"

@@ -29,27 +29,36 @@ TOPIC_SCHEME = "catalog:topic"
 DATA_SOURCES = {"catalog": "uninverted", "solr-mirror": "other"}
 
 
-def rebuild_abstract(df: DataFrame, index: str, out: str) -> DataFrame:
-    """Turn a word -> positions index back into text.
-
-    Positions are flattened with the index of their map entry, sorted once,
-    and the last element of each run of equal positions is kept, so the entry
-    later in the map wins a shared position and gaps collapse. A null or
-    empty index gives "".
-    """
+def _sorted_positions(index: Column) -> Column:
     empty_positions = F.array().cast("array<int>")
     triples = F.flatten(F.transform(
-        F.map_entries(F.col(index)),
+        F.map_entries(index),
         lambda e, i: F.transform(
             F.filter(F.coalesce(e.getField("value"), empty_positions), lambda p: p.isNotNull()),
             lambda p: F.struct(p.alias("pos"), i.alias("entry"), e.getField("key").alias("word")))))
-    sorted_name = f"_{out}_sorted"
-    df = df.withColumn(sorted_name, F.array_sort(triples))
-    s = F.col(sorted_name)
-    last_of_run = F.filter(
-        s, lambda t, j: F.coalesce(F.get(s, j + 1).getField("pos") != t.getField("pos"), F.lit(True)))
-    text = F.array_join(F.transform(last_of_run, lambda t: t.getField("word")), " ")
-    return df.withColumn(out, F.coalesce(text, F.lit(""))).drop(sorted_name)
+    return F.array_sort(triples)
+
+
+def _text_from_sorted(s: Column) -> Column:
+    words = F.zip_with(s, F.slice(s, 2, F.size(s)), lambda t, nxt: F.when(
+        nxt.isNull() | (nxt.getField("pos") != t.getField("pos")), t.getField("word")))
+    return F.coalesce(F.array_join(words, " "), F.lit(""))
+
+
+def rebuild_abstract(df: DataFrame, index: str, out: str) -> DataFrame:
+    """Add column `out`: the text rebuilt from a word -> positions index.
+
+    Positions are flattened with the index of their map entry and sorted once
+    (its own projection, so the sort is bound and not repeated); an element is
+    kept when the next one has another position, so the entry later in the
+    map wins a shared position, a position repeated inside one entry counts
+    once, and gaps collapse. A null or empty index gives "". The sorted array
+    is paired with itself shifted by one (zip_with), so no lambda reads the
+    whole array per element.
+    """
+    tmp = f"_{out}_sorted"
+    return (df.withColumn(tmp, _sorted_positions(F.col(index)))
+              .withColumn(out, _text_from_sorted(F.col(tmp))).drop(tmp))
 
 
 def _venue_source() -> Column:
