@@ -40,7 +40,7 @@ def parse_page_works(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_summary(pages: DataFrame) -> DataFrame:
     """One row per distinct page: its readability, count and number of results."""
-    env = pg.with_envelope(pg.distinct_pages(pages))
+    env = pg.landed(pages)
     readable = F.col("reason").isNull()
     return env.select(
         "request_id", "date_basis", "slice_date", "page_no", "cursor", "reason", "next_cursor",

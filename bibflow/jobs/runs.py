@@ -19,7 +19,7 @@ from bibflow.jobs.works import serialize_jsonl
 from bibflow.plans import ledger as lg
 from bibflow.plans.exports import DEFAULT_PART_SIZE, assign_parts, base_name, plan_parts, write_parts
 from bibflow.plans.imports import build_manifest, register_files
-from bibflow.plans.ingest import empty_lines, ingest_window
+from bibflow.plans.ingest import Request, ingest_requests
 from bibflow.plans.windows import resolve_windows
 from bibflow.sources.storage import marker_name
 from bibflow.sources.tables import profile, read_table
@@ -136,37 +136,31 @@ def select_unprocessed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _windows(spark, tables_dir).select("request_id", "source", "date_basis", "start", "stop", "runs")
 
 
-def _ingest_one(spark: SparkSession, tables_dir: str, request: dict, start: dt.date, stop: dt.date,
-                out_dir: str, run_dir: str, on_error: str, size: int, pct: float):
-    pages = read_table(spark, tables_dir, "work_pages").filter(F.col("request_id") == F.lit(request["request_id"]))
-    version = profile(spark, tables_dir, "catalog")["processor_version"]
-    return ingest_window(spark, pages, request, version, out_dir, run_dir, start, stop, on_error, size, pct)
+def _request(r: dict, out_dir: str) -> Request:
+    return Request(r["request_id"], r["source"], r["start"], r["stop"], r["today"], r["work_limit"], out_dir)
+
+
+def _robot(spark: SparkSession, tables_dir: str) -> str:
+    return profile(spark, tables_dir, "catalog")["processor_version"]
 
 
 def ingest_range(spark: SparkSession, tables_dir: str, request_id: int | None = None, on_error: str = "fail",
                  size: int = DEFAULT_PART_SIZE, pct: float = 0.1, root: str | None = None) -> DataFrame:
     """Backfill a request's window into JSONL parts (every request with pages by default).
 
-    A run that fails its audit, or meets a fatal record under on_error='fail',
-    writes no parts and contributes no rows.
+    A request that fails its audit, has a negative work limit, or meets a
+    fatal record under on_error='fail' writes no parts and contributes no rows.
     """
     root = _root(spark, root, "ingest")
     windows = _windows(spark, tables_dir)
-    with_pages = read_table(spark, tables_dir, "work_pages").select("request_id").distinct()
-    todo = windows.join(with_pages, "request_id")
+    pages = read_table(spark, tables_dir, "work_pages")
+    todo = windows.join(pages.select("request_id").distinct(), "request_id")
     if request_id is not None:
         todo = todo.filter(F.col("request_id") == F.lit(request_id))
-    result = empty_lines(spark)
-    for req in todo.orderBy("request_id").collect():
-        r = req.asDict()
-        start = r["start"]
-        stop = r["stop"]
-        run_dir = f"{root}/runs/request_{r['request_id']}"
-        out_dir = f"{root}/exports/{r['date_basis']}"
-        res = _ingest_one(spark, tables_dir, r, start, stop, out_dir, run_dir, on_error, size, pct)
-        if res.ok:
-            result = result.unionByName(res.lines)
-    return result
+    reqs = [_request(r.asDict(), f"{root}/exports/{r['date_basis']}") for r in todo.orderBy("request_id").collect()]
+    lines, _ = ingest_requests(spark, pages, reqs, _robot(spark, tables_dir), f"{root}/runs/{uuid.uuid4().hex}",
+                               on_error, size, pct)
+    return lines.select("file_name", "part_no", "line_no", "arrival_no", "line")
 
 
 def refresh_request(spark: SparkSession, tables_dir: str, request_id: int, root: str,
@@ -182,18 +176,20 @@ def refresh_request(spark: SparkSession, tables_dir: str, request_id: int, root:
         return None
     r = row.asDict()
     container = container or _default_container(spark, tables_dir)
-    out_dir = f"{root}/{container}/exports/{r['date_basis']}"
+    folder = f"exports/{r['date_basis']}"
+    req = _request(r, f"{root}/{container}/{folder}")
     run_dir = f"{root}/runs/request_{request_id}"
-    res = _ingest_one(spark, tables_dir, r, r["start"], r["stop"], out_dir, run_dir, on_error, size, pct)
+    lines, results = ingest_requests(spark, read_table(spark, tables_dir, "work_pages"), [req],
+                                     _robot(spark, tables_dir), run_dir, on_error, size, pct)
+    res = results[request_id]
     if not res.ok:
         return None
-    rel = [f"exports/{r['date_basis']}/" + f.rsplit("/", 1)[-1] for f in res.files]
     import_source = {"solr-mirror": "solr", "bulk_importer": "bulk_importer"}.get(r["source"], "catalog")
-    written = spark.createDataFrame([(container, p) for p in rel], "container string, path string")
-    lines = res.lines.select(F.lit(container).alias("container"),
-                             F.concat(F.lit(f"exports/{r['date_basis']}/"), F.col("file_name")).alias("path"),
-                             F.col("line_no"), F.col("line"))
-    manifest = build_manifest(written, lines, read_table(spark, tables_dir, "import_profiles"),
+    written = spark.createDataFrame([(container, f"{folder}/" + f.rsplit("/", 1)[-1]) for f in res.files],
+                                    "container string, path string")
+    line_rows = lines.select(F.lit(container).alias("container"),
+                             F.concat(F.lit(f"{folder}/"), F.col("file_name")).alias("path"), "line_no", "line")
+    manifest = build_manifest(written, line_rows, read_table(spark, tables_dir, "import_profiles"),
                               container, res.base_name, import_source)
     manifest.write.mode("overwrite").parquet(f"{run_dir}/manifest")
     ids = spark.read.parquet(f"{run_dir}/manifest").select("import_id", "batch_id", "part_no").collect()

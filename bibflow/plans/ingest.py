@@ -1,107 +1,231 @@
-"""Backfilling one scan's window: land, limit, audit, convert, export.
-
-The run lands its parsed page works once (a checkpoint in the shared
-folder), so the audit, the status check, the conversion and the part writer
-all read the same rows; the scan is never recomputed between them. Nothing
-is written to the export folder before the audit has passed and the status
-check has cleared the run. A run that fails removes the parts it published.
+"""Backfilling scan windows: land, limit, audit, convert, export.
+
+All requests of a call are handled by the same few Spark jobs: their pages
+are parsed once (a checkpoint in the shared folder), audited together,
+converted together and written in one part-writing job; only the decisions
+(audit verdict, fatal records, limits) are taken per request. Nothing is
+written to an export folder before a request has passed its audit and its
+status check; a write that fails removes the parts it published.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bibflow.jobs.pages import completeness, limited_arrivals
 from bibflow.operators import convert as cv
-from bibflow.plans.exports import DEFAULT_PART_SIZE, assign_parts, base_name, part_file_name, write_parts
+from bibflow.operators.identity import with_identity
+from bibflow.operators.ordinals import number_rows
+from bibflow.plans.exports import DEFAULT_PART_SIZE, base_name, part_file_name
 from bibflow.sources import pages as pg
 
-LINE_SCHEMA = "file_name string, part_no int, line_no bigint, arrival_no bigint, line string"
-
-
-class IngestFailed(RuntimeError):
-    """The run was refused: incomplete scan or fatal records under on_error='fail'."""
+LINE_SCHEMA = "request_id bigint, file_name string, part_no int, line_no bigint, arrival_no bigint, line string"
 
 
 @dataclass
 class IngestResult:
+    request_id: int
     ok: bool
     base_name: str
+    out_dir: str
     files: list[str] = field(default_factory=list)
-    lines: DataFrame | None = None
     n_lines: int = 0
     limit_cut: bool = False
     reason: str | None = None
 
 
-def _write_json(spark: SparkSession, path: str, payload: dict) -> None:
-    from bibflow.plans.ledger import _write_text
-    _write_text(spark, path, json.dumps(payload, default=str, separators=(",", ":")) + "\n")
-
-
-def ingest_window(spark: SparkSession, pages: DataFrame, request: dict, robot_version: str | None,
-                  out_dir: str, run_dir: str, start: dt.date, stop: dt.date, on_error: str = "fail",
-                  size: int = DEFAULT_PART_SIZE, pct: float = 0.1) -> IngestResult:
-    """Run one request's ingest; pages must be that request's landed pages."""
+@dataclass
+class Request:
+    """One request's resolved window and where its parts go."""
+    request_id: int
+    source: str
+    start: dt.date
+    stop: dt.date
+    today: dt.date
+    work_limit: int | None
+    out_dir: str
+
+    @property
+    def base(self) -> str:
+        return base_name(self.source, self.start.isoformat(), self.stop.isoformat(), self.today.isoformat())
+
+    @property
+    def data_source(self) -> str:
+        return self.source if self.source in ("catalog", "solr-mirror") else "catalog"
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    from bibflow.plans.ledger import _write_text as write
+    write(spark, path, text)
+
+
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def publish_parts(spark: SparkSession, parts: DataFrame, targets: dict[int, Request], staging: str) -> dict[int, list[str]]:
+    """Write (request_id, part_no, line_no, line) rows: one file per request part, in line order.
+
+    Each part is one task (one shuffle on request and part); files are then
+    renamed to their final names. A request without lines gets one empty part.
+    On failure every file published by this call is removed.
+    """
+    jvm, fs = _filesystem(spark, staging)
+    Path = jvm.org.apache.hadoop.fs.Path
+    published: list[str] = []
+    out: dict[int, list[str]] = {rid: [] for rid in targets}
+    try:
+        (parts.select("request_id", "part_no", "line_no", "line")
+         .repartition("request_id", "part_no").sortWithinPartitions("request_id", "part_no", "line_no")
+         .select("request_id", "part_no", "line")
+         .write.partitionBy("request_id", "part_no").option("lineSep", "\n").text(staging))
+        found: dict[tuple[int, int], object] = {}
+        if fs.exists(Path(staging)):
+            for rdir in fs.listStatus(Path(staging)):
+                rname = rdir.getPath().getName()
+                if not (rdir.isDirectory() and rname.startswith("request_id=")):
+                    continue
+                for pdir in fs.listStatus(rdir.getPath()):
+                    pname = pdir.getPath().getName()
+                    if not (pdir.isDirectory() and pname.startswith("part_no=")):
+                        continue
+                    files = [f for f in fs.listStatus(pdir.getPath()) if f.getPath().getName().startswith("part-")]
+                    if len(files) != 1:
+                        raise RuntimeError(f"expected one file in {rname}/{pname}, found {len(files)}")
+                    found[(int(rname.split("=", 1)[1]), int(pname.split("=", 1)[1]))] = files[0].getPath()
+        for rid, req in targets.items():
+            numbers = sorted(p for (r, p) in found if r == rid) or [0]
+            for part_no in numbers:
+                target = f"{req.out_dir.rstrip('/')}/{part_file_name(req.base, max(part_no, 1))}"
+                tpath = Path(target)
+                fs.mkdirs(tpath.getParent())
+                if fs.exists(tpath):
+                    fs.delete(tpath, False)
+                if part_no == 0:
+                    fs.create(tpath, True).close()
+                elif not fs.rename(found[(rid, part_no)], tpath):
+                    raise RuntimeError(f"could not publish {target}")
+                published.append(target)
+                out[rid].append(target)
+        return out
+    except Exception:
+        for target in published:
+            fs.delete(Path(target), False)
+        raise
+    finally:
+        if fs.exists(Path(staging)):
+            fs.delete(Path(staging), True)
+
+
+def ingest_requests(spark: SparkSession, pages: DataFrame, requests: list[Request], robot_version: str | None,
+                    run_dir: str, on_error: str = "fail", size: int = DEFAULT_PART_SIZE,
+                    pct: float = 0.1) -> tuple[DataFrame, dict[int, IngestResult]]:
+    """Ingest the given requests' landed pages; returns written lines and a result per request."""
     if on_error not in ("fail", "quarantine"):
         raise ValueError("on_error must be 'fail' or 'quarantine'")
-    source = request.get("source") or "catalog"
-    base = base_name(source, start.isoformat(), stop.isoformat(), request["today"].isoformat())
-    requests = spark.createDataFrame([(request["request_id"], request.get("work_limit"))],
-                                     "request_id bigint, work_limit bigint")
-
-    # Unreadable pages are set aside with their reason.
-    pg.quarantine_bad_pages(pages).write.mode("overwrite").parquet(f"{run_dir}/quarantine_pages")
-
-    verdict = completeness(pages, requests, pct).first()
-    if verdict is not None and verdict["verdict"] == "fail":
-        _write_json(spark, f"{run_dir}/error_summary.json", {"status": "failed", "reason": "incomplete_scan",
-                                                              **verdict.asDict()})
-        return IngestResult(False, base, reason="incomplete_scan")
-
-    limit = request.get("work_limit")
-    if limit is not None and limit < 0:
-        # A negative limit is refused: the run fails without writing.
-        _write_json(spark, f"{run_dir}/error_summary.json", {"status": "failed", "reason": "negative_limit"})
-        return IngestResult(False, base, reason="negative_limit")
-    numbered = limited_arrivals(pages, requests)
-    total = pg.unpack_pages(pages).count() if limit is not None else None
-    works = pg.parse_page_works(numbered)
-    data_source = source if source in ("catalog", "solr-mirror") else "catalog"
-    prepared = cv.prepare(works, data_source).checkpoint()
-
-    counts = {r["status"]: r["n"] for r in prepared.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
+    results: dict[int, IngestResult] = {}
+    empty = spark.createDataFrame([], LINE_SCHEMA)
+    if not requests:
+        return empty, results
+    by_id = {r.request_id: r for r in requests}
+    ids = list(by_id)
+    req_df = spark.createDataFrame([(r.request_id, r.work_limit) for r in requests],
+                                   "request_id bigint, work_limit bigint")
+    env = pg.landed(pages.filter(F.col("request_id").isin(ids))).checkpoint()
+
+    env.filter(F.col("reason").isNotNull()).select(
+        "request_id", "slice_date", "page_no", "fetched_at", "reason", F.length("body").alias("body_length")
+    ).write.mode("overwrite").parquet(f"{run_dir}/quarantine_pages")
+
+    verdicts = {r["request_id"]: r.asDict() for r in completeness(env, req_df, pct).collect()}
+    todo = []
+    for r in requests:
+        v = verdicts.get(r.request_id)
+        if v is not None and v["verdict"] == "fail":
+            results[r.request_id] = IngestResult(r.request_id, False, r.base, r.out_dir, reason="incomplete_scan")
+        elif r.work_limit is not None and r.work_limit < 0:
+            results[r.request_id] = IngestResult(r.request_id, False, r.base, r.out_dir, reason="negative_limit")
+        else:
+            todo.append(r)
+    if not todo:
+        _summaries(spark, run_dir, results, {}, {}, verdicts)
+        return empty, results
+    todo_ids = [r.request_id for r in todo]
+    env_todo = env.filter(F.col("request_id").isin(todo_ids))
+    totals = {x["request_id"]: x["n"] for x in
+              pg.unpack_pages(env_todo).groupBy("request_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    numbered = limited_arrivals(env_todo, req_df)
+    # Typed works are parsed once; the status check and the conversion both read them.
+    works = pg.parse_page_works(numbered).checkpoint()
+    prepared = with_identity(works).select(
+        "request_id", "slice_date", "page_no", "position", "arrival_no", "seq", "status", "reason", "invalid_doi")
+
+    counts: dict[int, dict[str, int]] = {}
+    for x in prepared.groupBy("request_id", "status").agg(F.count(F.lit(1)).alias("n")).collect():
+        counts.setdefault(x["request_id"], {})[x["status"]] = x["n"]
+    first = Window.partitionBy("request_id").orderBy("arrival_no")
+    examples: dict[int, list[str]] = {}
+    for x in (prepared.filter(F.col("status").isin("repaired", "dropped"))
+              .withColumn("_k", F.row_number().over(first)).filter(F.col("_k") <= 5)
+              .orderBy("request_id", "arrival_no").select("request_id", "invalid_doi").collect()):
+        examples.setdefault(x["request_id"], []).append(x["invalid_doi"].split(": ")[-1])
     fatal = prepared.filter(F.col("status") == "fatal")
-    summary = prepared.filter(F.col("status").isin("repaired", "dropped"))
-    examples = [r["invalid_doi"].split(": ")[-1] for r in
-                summary.orderBy("arrival_no").select("invalid_doi").limit(5).collect()]
-    _write_json(spark, f"{run_dir}/error_summary.json", {
-        "doi_errors": counts.get("repaired", 0) + counts.get("dropped", 0),
-        "dropped": counts.get("dropped", 0), "fatal": counts.get("fatal", 0), "examples": examples})
-    if counts.get("fatal", 0):
-        fatal.select("seq", "request_id", "slice_date", "page_no", "position", "status", "reason") \
+    if any(c.get("fatal", 0) for c in counts.values()):
+        fatal.select("request_id", "seq", "slice_date", "page_no", "position", "status", "reason") \
              .write.mode("overwrite").parquet(f"{run_dir}/quarantine_records")
-        if on_error == "fail":
-            return IngestResult(False, base, reason="fatal_records")
-
-    lines = cv.convertible(prepared).select("arrival_no", cv.json_line(data_source, robot_version).alias("line"))
-    parts = assign_parts(lines, ["arrival_no"], size).withColumn(
-        "file_name", F.format_string(f"{base}_part_%03d.jsonl", F.col("part_no"))).checkpoint()
-    files = write_parts(spark, parts, out_dir, base)
-    result = parts.select("file_name", "part_no", "line_no", "arrival_no", "line")
-    n_lines = result.count()
-    cut = limit is not None and total is not None and total > limit
-    return IngestResult(True, base, files, result, n_lines, cut)
-
-
-def empty_lines(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], LINE_SCHEMA)
-
 
-def first_part_name(base: str) -> str:
-    return part_file_name(base, 1)
+    writing = []
+    for r in todo:
+        if counts.get(r.request_id, {}).get("fatal", 0) and on_error == "fail":
+            results[r.request_id] = IngestResult(r.request_id, False, r.base, r.out_dir, reason="fatal_records")
+        else:
+            writing.append(r)
+    _summaries(spark, run_dir, results, counts, examples, verdicts)
+    if not writing:
+        return empty, results
+
+    lines = None
+    for source in sorted({r.data_source for r in writing}):
+        chunk_ids = [r.request_id for r in writing if r.data_source == source]
+        chunk = cv.convertible(cv.prepare(works.filter(F.col("request_id").isin(chunk_ids)), source)).select(
+            "request_id", "arrival_no", cv.json_line(source, robot_version).alias("line"))
+        lines = chunk if lines is None else lines.unionByName(chunk)
+    numbered_lines = number_rows(lines, ["request_id", "arrival_no"], "_g")
+    starts = numbered_lines.groupBy("request_id").agg(F.min("_g").alias("_first"))
+    names = F.create_map(*[x for r in writing for x in (F.lit(r.request_id), F.lit(r.base))])
+    parts = (numbered_lines.join(starts, "request_id")
+             .withColumn("_i", F.col("_g") - F.col("_first") + 1)
+             .withColumn("part_no", F.ceil(F.col("_i") / F.lit(size)).cast("int"))
+             .withColumn("line_no", F.col("_i") - (F.col("part_no").cast("long") - 1) * F.lit(size))
+             .withColumn("file_name", F.format_string("%s_part_%03d.jsonl", F.element_at(names, F.col("request_id")),
+                                                      F.col("part_no")))
+             .select("request_id", "file_name", "part_no", "line_no", "arrival_no", "line")).checkpoint()
+    files = publish_parts(spark, parts, {r.request_id: r for r in writing}, f"{run_dir}/_staging-{uuid.uuid4().hex}")
+    n_lines = {x["request_id"]: x["n"] for x in parts.groupBy("request_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    for r in writing:
+        cut = r.work_limit is not None and totals.get(r.request_id, 0) > r.work_limit
+        results[r.request_id] = IngestResult(r.request_id, True, r.base, r.out_dir, files[r.request_id],
+                                             n_lines.get(r.request_id, 0), cut)
+    return parts, results
+
+
+def _summaries(spark, run_dir, results, counts, examples, verdicts) -> None:
+    """The run's error summary: per request, DOI errors, drops, fatal records, examples and outcome."""
+    summary = {}
+    for rid in sorted(set(counts) | set(results) | set(verdicts)):
+        c = counts.get(rid, {})
+        res = results.get(rid)
+        summary[str(rid)] = {
+            "doi_errors": c.get("repaired", 0) + c.get("dropped", 0), "dropped": c.get("dropped", 0),
+            "fatal": c.get("fatal", 0), "examples": examples.get(rid, []),
+            "audit": (verdicts.get(rid) or {}).get("verdict"),
+            "failed": None if res is None or res.ok else res.reason}
+    _write_text(spark, f"{run_dir}/error_summary.json", json.dumps(summary, default=str) + "\n")

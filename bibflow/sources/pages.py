@@ -72,9 +72,21 @@ def with_envelope(pages: DataFrame) -> DataFrame:
               .drop("_env"))
 
 
+def landed(pages: DataFrame) -> DataFrame:
+    """Distinct pages with their parsed envelope (see with_envelope).
+
+    Accepts raw landed pages or an earlier result of this function (for
+    example a checkpoint of it), which is returned unchanged, so a run can
+    parse its pages once and hand the result to every step.
+    """
+    if "reason" in pages.columns and "results" in pages.columns:
+        return pages
+    return with_envelope(distinct_pages(pages))
+
+
 def quarantine_bad_pages(pages: DataFrame) -> DataFrame:
     """Distinct landed pages whose body is not a readable result page, with the reason."""
-    return (with_envelope(distinct_pages(pages))
+    return (landed(pages)
             .filter(F.col("reason").isNotNull())
             .select("request_id", "slice_date", "page_no",
                     F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"),
@@ -86,7 +98,7 @@ def unpack_pages(pages: DataFrame) -> DataFrame:
 
     Keeps the count the page reported (`expected`) and the element as JSON text.
     """
-    env = with_envelope(distinct_pages(pages)).filter(F.col("results").isNotNull())
+    env = landed(pages).filter(F.col("results").isNotNull())
     rows = env.select(
         "request_id", "date_basis", "slice_date", "page_no", "expected",
         F.posexplode("results").alias("position", "work"))

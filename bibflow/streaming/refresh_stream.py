@@ -37,16 +37,18 @@ def process_batch(batch: DataFrame, batch_id: int, out: str, robot_version: str
     if _exists(spark, index_path):
         seen = spark.read.parquet(index_path).filter(F.col("batch_id") != F.lit(batch_id)).select(*pg.PAGE_KEY)
         pages = pages.join(seen, pg.PAGE_KEY, "left_anti")
-    pages = pages.checkpoint()
     part = f"batch_id={batch_id}"
-    pg.quarantine_bad_pages(pages).write.mode("overwrite").parquet(f"{bad_path}/{part}")
-    works = pg.parse_page_works(pg.unpack_pages(pages))
+    # Bodies are parsed once per batch; every step below reads this checkpoint.
+    env = pg.landed(pages).checkpoint()
+    pg.quarantine_bad_pages(env).write.mode("overwrite").parquet(f"{bad_path}/{part}")
+    # Only readable pages are converted; unreadable ones stay in quarantine.
+    works = pg.parse_page_works(pg.unpack_pages(env.filter(F.col("reason").isNull())))
     prepared = cv.convertible(cv.prepare(works, data_source))
     (prepared.select("request_id", "slice_date", "page_no", "position", "status",
                      cv.json_line(data_source, robot_version).alias("line"))
      .write.mode("overwrite").parquet(f"{lines_path}/{part}"))
     # The page keys are recorded last: a crash before this point replays the batch in full.
-    pages.select(*pg.PAGE_KEY).write.mode("overwrite").parquet(f"{index_path}/{part}")
+    env.select(*pg.PAGE_KEY).write.mode("overwrite").parquet(f"{index_path}/{part}")
 
 
 def run_stream(spark: SparkSession, pages_dir: str, out: str, checkpoint: str, robot_version: str | None,
