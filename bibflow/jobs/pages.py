@@ -16,7 +16,7 @@ from bibflow.functions.text import is_work_id, strip_url
 from bibflow.operators.chains import chain_positions
 from bibflow.sources import pages as pg
 from bibflow.sources.tables import read_table
-from bibflow.workspace import shared_root
+from bibflow.workspace import new_run_folder, shared_root
 
 
 def landed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,9 +28,17 @@ def unpack_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pg.unpack_pages(landed_pages(spark, tables_dir))
 
 
-def quarantine_bad_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct pages whose body is not a readable result page, with the reason."""
-    return pg.quarantine_bad_pages(landed_pages(spark, tables_dir))
+def quarantine_bad_pages(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Distinct pages whose body is not a readable result page, with the reason.
+
+    The bad pages are written to a quarantine table under `root` (a fresh
+    folder in the shared checkpoint folder by default); the readable ones are
+    left for unpacking.
+    """
+    shared_root(spark)
+    root = root.rstrip("/") if root else new_run_folder(spark, "quarantine")
+    pg.quarantine_bad_pages(landed_pages(spark, tables_dir)).write.mode("overwrite").parquet(f"{root}/pages")
+    return spark.read.parquet(f"{root}/pages")
 
 
 def parse_page_works(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,34 +226,52 @@ def scan_work_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "next_cursor", ended.alias("complete"))
 
 
+def _with_work_id(df: DataFrame) -> DataFrame:
+    w = strip_url(F.col("ids").getField("catalog"))
+    return df.withColumn("work_id", F.when(is_work_id(w), w))
+
+
 def merge_candidates(works: DataFrame, page_works: DataFrame) -> DataFrame:
-    """Snapshot and page rows with a well-formed work id, ranked for the merge."""
-    def with_work_id(df):
-        w = strip_url(F.col("ids").getField("catalog"))
-        return df.withColumn("work_id", F.when(is_work_id(w), w))
-    snap = with_work_id(works).select(
-        "work_id", F.lit("snapshot").alias("origin"), F.col("seq"),
-        *[F.lit(None).cast(t).alias(c) for c, t in
-          (("request_id", "bigint"), ("slice_date", "date"), ("page_no", "bigint"), ("position", "int"))],
-        updated_at(F.col("updated_date")).alias("updated_at"))
-    page = with_work_id(page_works).select(
+    """Snapshot and page rows in one works-shaped table, with origin keys and updated_at."""
+    keys = (("request_id", "bigint"), ("slice_date", "date"), ("page_no", "bigint"), ("position", "int"))
+    snap = _with_work_id(works).select(
+        "work_id", F.lit("snapshot").alias("origin"), "seq",
+        *[F.lit(None).cast(t).alias(c) for c, t in keys], *pg.WORK_COLUMNS)
+    page = _with_work_id(page_works).select(
         "work_id", F.lit("page").alias("origin"), F.lit(None).cast("bigint").alias("seq"),
-        "request_id", "slice_date", "page_no", "position", updated_at(F.col("updated_date")).alias("updated_at"))
-    return snap.unionByName(page)
+        *[c for c, _ in keys], *pg.WORK_COLUMNS)
+    return snap.unionByName(page).withColumn("updated_at", updated_at(F.col("updated_date")))
 
 
-def merge_work_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest version of each work id across the snapshot and landed pages.
+def merged_snapshot(candidates: DataFrame) -> DataFrame:
+    """The latest candidate of each work id, whole.
 
     The greatest updated_at wins; ties go to a page over the snapshot, then to
     the later arrival. max_by aggregates map-side, so a work id that arrives
     very often does not pile up in one task.
     """
-    works = read_table(spark, tables_dir, "works")
-    page_works = pg.parse_page_works(pg.unpack_pages(landed_pages(spark, tables_dir)))
-    c = merge_candidates(works, page_works).filter(F.col("work_id").isNotNull())
     rank = F.struct(F.col("updated_at").isNotNull(), F.col("updated_at"), (F.col("origin") == "page"),
                     F.col("seq"), F.col("request_id"), F.col("slice_date"), F.col("page_no"), F.col("position"))
-    winner = F.struct("origin", "seq", "request_id", "slice_date", "page_no", "position", "updated_at")
-    return (c.groupBy("work_id").agg(F.max_by(winner, rank).alias("_w"))
-             .select("work_id", "_w.*"))
+    cols = [c for c in candidates.columns if c != "work_id"]
+    return (candidates.filter(F.col("work_id").isNotNull()).groupBy("work_id")
+            .agg(F.max_by(F.struct(*cols), rank).alias("_w")).select("work_id", "_w.*"))
+
+
+MERGE_KEYS = ["work_id", "origin", "seq", "request_id", "slice_date", "page_no", "position", "updated_at"]
+
+
+def merge_work_updates(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Upsert the works snapshot with newer versions from landed pages.
+
+    Writes the merged snapshot (whole records, one per work id) and, aside,
+    the candidates without a valid work id, under `root` (a fresh folder in
+    the shared checkpoint folder by default); returns the winner of each id.
+    """
+    shared_root(spark)
+    root = root.rstrip("/") if root else new_run_folder(spark, "snapshot")
+    works = read_table(spark, tables_dir, "works")
+    page_works = pg.parse_page_works(pg.unpack_pages(landed_pages(spark, tables_dir)))
+    candidates = merge_candidates(works, page_works)
+    candidates.filter(F.col("work_id").isNull()).write.mode("overwrite").parquet(f"{root}/without_work_id")
+    merged_snapshot(candidates).write.mode("overwrite").parquet(f"{root}/merged")
+    return spark.read.parquet(f"{root}/merged").select(*MERGE_KEYS)
