@@ -330,5 +330,7 @@ def duplicate_works(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enhancement_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many converted references carry each enhancement type."""
     refs = assemble_references(spark, tables_dir)
+    # A reference carries each (type, association) at most once, so counting
+    # rows counts distinct references without a distinct-aggregation shuffle.
     return (refs.groupBy("enhancement_type", "association_type")
-                .agg(F.count_distinct("seq").alias("n_references")))
+                .agg(F.count(F.lit(1)).alias("n_references")))
