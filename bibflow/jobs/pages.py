@@ -168,7 +168,9 @@ def violations(unpacked: DataFrame) -> DataFrame:
     """
     keys = ["request_id", "slice_date", "page_no", "position"]
     df = unpacked.select(*keys, F.try_parse_json("work").alias("_v"))
-    members = (df.select(*keys, F.explode(F.try_variant_get("_v", "$", "map<string,variant>"))
+    # Outer explode: a plain one would push an inferred non-empty filter below
+    # the parse and parse every record twice.
+    members = (df.select(*keys, F.explode_outer(F.try_variant_get("_v", "$", "map<string,variant>"))
                          .alias("field", "_value"))
                .filter(F.col("field").isin(*REQUIRED_FIELDS, *DECLARED_FIELDS)))
     kind = json_kind_of(F.col("_value"))
@@ -188,10 +190,10 @@ def violations(unpacked: DataFrame) -> DataFrame:
     problem = (F.when(kind == "null", F.when(field.isin(*REQUIRED_FIELDS), F.lit("missing")))
                .when(~F.coalesce(ok, F.lit(False)), F.lit("wrong_type")))
     present = members.select(*keys, "field", problem.alias("problem")).filter(F.col("problem").isNotNull())
-    absent = df.select(*keys, F.inline(F.array_compact(F.array(*[
+    absent = df.select(*keys, F.inline_outer(F.array_compact(F.array(*[
         F.when(F.variant_get("_v", f"$.{name}", "variant").isNull(),
                F.struct(F.lit(name).alias("field"), F.lit("missing").alias("problem")))
-        for name in REQUIRED_FIELDS]))))
+        for name in REQUIRED_FIELDS])))).filter(F.col("field").isNotNull())
     return present.unionByName(absent)
 
 

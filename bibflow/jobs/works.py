@@ -26,9 +26,21 @@ def works(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "works")
 
 
+def _positions(df: DataFrame, keep: list[str], array_col: str, names: tuple[str, str]) -> DataFrame:
+    """posexplode of a computed array, one row per element.
+
+    The outer form is used on purpose: for a plain explode the optimizer
+    infers a `size(array) > 0` filter and pushes it below the projection that
+    builds the array, which then builds every array twice. Rows of empty
+    arrays are dropped after the generator instead.
+    """
+    rows = df.select(*keep, F.posexplode_outer(array_col).alias(*names))
+    return rows.filter(F.col(names[0]).isNotNull())
+
+
 def _exploded(df: DataFrame, array_col: str, fields: list[str]) -> DataFrame:
     """One row per element with a 1-based ordinal."""
-    rows = df.select("seq", F.posexplode(array_col).alias("_pos", "_e"))
+    rows = _positions(df, ["seq"], array_col, ("_pos", "_e"))
     return rows.select("seq", (F.col("_pos") + 1).cast("int").alias("ordinal"),
                        *[F.col("_e").getField(f).alias(f) for f in fields])
 
@@ -88,7 +100,7 @@ def check_work_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     checks = F.array_compact(F.array(*[
         F.when(is_bad_conversion_date(F.col(c)), F.struct(F.lit(c).alias("field"), F.col(c).alias("value")))
         for c in ("created_date", "publication_date")]))
-    return df.select("seq", F.inline(checks))
+    return df.select("seq", F.inline_outer(checks)).filter(F.col("field").isNotNull())
 
 
 def filter_date_window(spark: SparkSession, tables_dir: str, start: str = "2024-03-01",
@@ -181,12 +193,12 @@ def select_abstracts(spark: SparkSession, tables_dir: str, data_source: str = "c
     # optimizer cannot push a copy of the rebuilt text down into the scan.
     picked = F.array_compact(F.array(F.when(F.col("_text").isNotNull(), F.struct(
         F.lit(process).alias("process"), F.col("_text").alias("abstract")))))
-    return df.select("seq", F.inline(picked))
+    return df.select("seq", F.inline_outer(picked)).filter(F.col("process").isNotNull())
 
 
 def _links(spark: SparkSession, tables_dir: str, column: str, association: str) -> DataFrame:
     df = works(spark, tables_dir).select("seq", links_column(column).alias("_l"))
-    rows = df.select("seq", F.posexplode("_l").alias("_pos", "identifier"))
+    rows = _positions(df, ["seq"], "_l", ("_pos", "identifier"))
     return rows.select("seq", (F.col("_pos") + 1).cast("int").alias("ordinal"), "identifier",
                        F.lit("catalog").alias("identifier_type"), F.lit(association).alias("association_type"))
 
@@ -236,7 +248,7 @@ def assemble_references(spark: SparkSession, tables_dir: str, data_source: str =
     """Enhancements of each convertible work in fixed order, in their envelope."""
     version = _robot_version(spark, tables_dir)
     df = cv.convertible(cv.prepare(works(spark, tables_dir), data_source, honor_retractions))
-    rows = df.select("seq", "enhancement_visibility", F.posexplode("enhancement_kinds").alias("_pos", "_k"))
+    rows = _positions(df, ["seq", "enhancement_visibility"], "enhancement_kinds", ("_pos", "_k"))
     return rows.select(
         "seq", (F.col("_pos") + 1).cast("int").alias("ordinal"),
         F.col("_k.enhancement_type").alias("enhancement_type"),
@@ -273,7 +285,7 @@ def serialize_jsonl(spark: SparkSession, tables_dir: str, data_source: str = "ca
 def _edges(spark: SparkSession, tables_dir: str, column: str, names: tuple[str, str]) -> DataFrame:
     df = cv.convertible(with_identity(works(spark, tables_dir))).filter(F.col("work_id").isNotNull())
     df = df.select("seq", "work_id", links_column(column).alias("_l"))
-    rows = df.select("seq", "work_id", F.posexplode("_l").alias("_pos", "_to"))
+    rows = _positions(df, ["seq", "work_id"], "_l", ("_pos", "_to"))
     return rows.select("seq", F.col("work_id").alias(names[0]), (F.col("_pos") + 1).cast("int").alias("ordinal"),
                        F.col("_to").alias(names[1]))
 
@@ -328,9 +340,20 @@ def duplicate_works(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enhancement_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many converted references carry each enhancement type."""
-    refs = assemble_references(spark, tables_dir)
-    # A reference carries each (type, association) at most once, so counting
-    # rows counts distinct references without a distinct-aggregation shuffle.
-    return (refs.groupBy("enhancement_type", "association_type")
-                .agg(F.count(F.lit(1)).alias("n_references")))
+    """How many converted references carry each enhancement type.
+
+    Counted as conditional sums in one aggregate over the converted works (a
+    reference carries each type and association at most once), so no row is
+    exploded and no distinct is shuffled; the six totals are then unpivoted.
+    """
+    df = cv.convertible(cv.prepare(works(spark, tables_dir)))
+    kinds = [("bibliographic", None, F.lit(True)),
+             ("abstract", None, F.col("abstract_text").isNotNull()),
+             ("location", None, F.size("locations_clean") > 0),
+             ("annotation", None, F.size("annotations") > 0),
+             ("reference_association", "is_similar_to", F.size("related_ids") > 0),
+             ("reference_association", "cites", F.size("cited_ids") > 0)]
+    totals = df.agg(*[F.count_if(F.coalesce(c, F.lit(False))).alias(f"_n{i}") for i, (_, _, c) in enumerate(kinds)])
+    rows = F.array(*[F.struct(F.lit(t).alias("enhancement_type"), F.lit(a).cast("string").alias("association_type"),
+                              F.col(f"_n{i}").alias("n_references")) for i, (t, a, _) in enumerate(kinds)])
+    return totals.select(F.inline(rows)).filter(F.col("n_references") > 0)

@@ -99,9 +99,11 @@ def unpack_pages(pages: DataFrame) -> DataFrame:
     Keeps the count the page reported (`expected`) and the element as JSON text.
     """
     env = landed(pages).filter(F.col("results").isNotNull())
+    # Outer form, then a filter: a plain posexplode would infer a non-empty
+    # filter on `results` and push it below the envelope parse.
     rows = env.select(
         "request_id", "date_basis", "slice_date", "page_no", "expected",
-        F.posexplode("results").alias("position", "work"))
+        F.posexplode_outer("results").alias("position", "work")).filter(F.col("position").isNotNull())
     return rows.select(
         "request_id", "date_basis", "slice_date", "page_no",
         F.col("position").cast("int").alias("position"), "expected", "work",

@@ -175,3 +175,17 @@ def test_convert_and_serialize(spark, tables):
     assert doc["enhancements"][5]["content"]["association_type"] == "cites"
     assert "authorship" not in lines[8]["enhancements"][0]["content"]
     assert lines[8]["enhancements"][0]["content"]["pagination"] == {}
+
+
+def test_enhancement_counts_match_assembled_rows(spark, tables):
+    counts = {(r["enhancement_type"], r["association_type"]): r["n_references"]
+              for r in rows(jobs.enhancement_counts(spark, tables))}
+    assembled = {}
+    for r in rows(jobs.assemble_references(spark, tables)):
+        key = (r["enhancement_type"], r["association_type"])
+        assembled.setdefault(key, set()).add(r["seq"])
+    assert counts == {k: len(v) for k, v in assembled.items()}
+    order = [(r["seq"], r["ordinal"], r["enhancement_type"]) for r in
+             rows(jobs.assemble_references(spark, tables), "seq", "ordinal") if r["seq"] == 0]
+    assert [t for _, _, t in order] == ["bibliographic", "abstract", "location", "annotation",
+                                        "reference_association", "reference_association"]
