@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bibflow.functions.dates import conversion_date, updated_on
 from bibflow.functions.json import json_object, json_string
+from bibflow.operators.bind import bind_once
 from bibflow.functions.text import is_placeholder, is_work_id, scrub, strip_url
 from bibflow.functions.venues import venue_type
 
@@ -67,7 +68,7 @@ def _venue_source() -> Column:
 
 def with_venue(df: DataFrame) -> DataFrame:
     """Add `_src` (the venue JSON as a variant), source_type, venue and publisher."""
-    df = df.withColumn("_src", F.try_parse_json(_venue_source()))
+    df = bind_once(df, _src=F.try_parse_json(_venue_source()))
     src = F.col("_src")
     obj = json_object(src, "$")
     has_venue = obj.isNotNull() & (F.size(obj) > 0)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bibflow.functions.json import json_boolean, json_integer, json_string, json_text
+from bibflow.operators.bind import bind_once
 
 PAGE_KEY = ["request_id", "slice_date", "page_no"]
 ARRIVAL_ORDER = ["request_id", "slice_date", "page_no", "position"]
@@ -58,7 +59,7 @@ def with_envelope(pages: DataFrame) -> DataFrame:
     object meta holding an integer count or without an array of results.
     """
     env = F.from_json("body", ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    df = pages.withColumn("_env", env)
+    df = bind_once(pages, _env=env)
     suspicious = F.col("_env").isNull() | F.col("_env._corrupt_record").isNotNull()
     # Only suspicious bodies are parsed a second time, to tell bad JSON from a bad envelope.
     reason = (
@@ -161,7 +162,7 @@ def parse_page_works(unpacked: DataFrame) -> DataFrame:
     """
     nested = F.from_json("work", WORK_NESTED_SCHEMA)
     v = F.col("_v")
-    df = unpacked.withColumn("_v", F.try_parse_json("work")).withColumn("_n", nested)
+    df = bind_once(unpacked, _v=F.try_parse_json("work"), _n=nested)
     ids = F.col("_n.ids")
     ids_typed = F.when(F.schema_of_variant(F.variant_get(v, "$.ids", "variant")).startswith("OBJECT"), F.struct(
         *[_string_or_null(ids.getField(m), v, f"$.ids.{m}").alias(m) for m in ("catalog", "doi", "mag", "pmid", "pmcid")]))

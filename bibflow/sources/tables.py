@@ -9,8 +9,9 @@ TABLES = (
 )
 
 
-# Tables whose rows are large nested records, parsed with CPU-heavy expressions.
-RECORD_TABLES = ("works", "work_pages")
+# Tables whose rows are large nested records, parsed with CPU-heavy expressions
+# right after the scan. (Landed pages are shuffled by their de-duplication first.)
+RECORD_TABLES = ("works",)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
