@@ -67,9 +67,11 @@ def write_jsonl_parts(spark: SparkSession, tables_dir: str, start: str | None =
     today = today or (dt.date.fromisoformat(stop) + dt.timedelta(days=1)).isoformat()
     base = base_name(source, start, stop, today)
     out = f"{_root(spark, root, 'exports')}/exports"
-    lines = serialize_jsonl(spark, tables_dir)
+    # Lines are converted once into the checkpoint; numbering samples and
+    # shuffles that copy instead of converting every work again.
+    lines = serialize_jsonl(spark, tables_dir).checkpoint()
     parts = assign_parts(lines, ["seq"], size).withColumn(
-        "file_name", F.format_string(f"{base}_part_%03d.jsonl", F.col("part_no"))).checkpoint()
+        "file_name", F.format_string(f"{base}_part_%03d.jsonl", F.col("part_no")))
     write_parts(spark, parts, out, base)
     return parts.select("file_name", F.col("part_no").cast("int").alias("part_no"), "line_no", "seq")
 

@@ -198,7 +198,8 @@ def ingest_requests(spark: SparkSession, pages: DataFrame, requests: list[Reques
         chunk = cv.convertible(cv.prepare(works.filter(F.col("request_id").isin(chunk_ids)), source)).select(
             "request_id", "arrival_no", cv.json_line(source, robot_version).alias("line"))
         lines = chunk if lines is None else lines.unionByName(chunk)
-    numbered_lines = number_rows(lines, ["request_id", "arrival_no"], "_g")
+    # Converted once into the checkpoint; numbering then samples and shuffles that copy.
+    numbered_lines = number_rows(lines.checkpoint(), ["request_id", "arrival_no"], "_g")
     starts = numbered_lines.groupBy("request_id").agg(F.min("_g").alias("_first"))
     names = F.create_map(*[x for r in writing for x in (F.lit(r.request_id), F.lit(r.base))])
     parts = (numbered_lines.join(starts, "request_id")
@@ -207,7 +208,7 @@ def ingest_requests(spark: SparkSession, pages: DataFrame, requests: list[Reques
              .withColumn("line_no", F.col("_i") - (F.col("part_no").cast("long") - 1) * F.lit(size))
              .withColumn("file_name", F.format_string("%s_part_%03d.jsonl", F.element_at(names, F.col("request_id")),
                                                       F.col("part_no")))
-             .select("request_id", "file_name", "part_no", "line_no", "arrival_no", "line")).checkpoint()
+             .select("request_id", "file_name", "part_no", "line_no", "arrival_no", "line"))
     files = publish_parts(spark, parts, {r.request_id: r for r in writing}, f"{run_dir}/_staging-{uuid.uuid4().hex}")
     n_lines = {x["request_id"]: x["n"] for x in parts.groupBy("request_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     for r in writing:
