@@ -46,8 +46,13 @@ WORK_COLUMNS = [
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
-    """Count identical landed page rows once (they share their page key)."""
-    return pages.dropDuplicates(PAGE_KEY)
+    """Count identical landed page rows once.
+
+    A hash aggregate over whole rows: pages landed twice are identical, and
+    grouping on the full row avoids sorting page bodies, which a keyed
+    de-duplication (first value per key) would do.
+    """
+    return pages.distinct()
 
 
 def with_envelope(pages: DataFrame) -> DataFrame:
