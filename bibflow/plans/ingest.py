@@ -210,7 +210,8 @@ def ingest_requests(spark: SparkSession, pages: DataFrame, requests: list[Reques
                                                       F.col("part_no")))
              .select("request_id", "file_name", "part_no", "line_no", "arrival_no", "line"))
     files = publish_parts(spark, parts, {r.request_id: r for r in writing}, f"{run_dir}/_staging-{uuid.uuid4().hex}")
-    n_lines = {x["request_id"]: x["n"] for x in parts.groupBy("request_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    # Written lines are the request's ok and repaired records.
+    n_lines = {rid: c.get("ok", 0) + c.get("repaired", 0) for rid, c in counts.items()}
     for r in writing:
         cut = r.work_limit is not None and totals.get(r.request_id, 0) > r.work_limit
         results[r.request_id] = IngestResult(r.request_id, True, r.base, r.out_dir, files[r.request_id],

@@ -18,7 +18,7 @@ def tables(spark):
     venue = json.dumps({"display_name": " Journal of Tests ", "type": "ebook platform", "issn": ["1", "2"],
                         "issn_l": "None", "host_organization_name": "Press"})
     loc_ok = json.dumps({"is_oa": True, "version": "null", "landing_page_url": "https://x.org/a",
-                         "pdf_url": None, "license": "cc-by", "source": {"id": "S1"}})
+                         "pdf_url": None, "license": "cc-by", "source": {"id": "V1"}})
     loc_missing_oa = json.dumps({"landing_page_url": "HTTP://x.org", "source": {}})
     loc_null_oa = json.dumps({"is_oa": None, "landing_page_url": None, "pdf_url": "https://y.org/f.pdf"})
     loc_bad = json.dumps({"is_oa": True, "landing_page_url": "www.example.org/file.pdf"})
@@ -105,7 +105,7 @@ def test_locations(spark, tables):
     assert [(r["ordinal"], r["is_oa"], r["version"], r["landing_page_url"], r["pdf_url"]) for r in got] == [
         (1, True, None, "https://x.org/a", None), (2, False, None, "HTTP://x.org", None),
         (3, None, None, None, "https://y.org/f.pdf")]
-    assert json.loads(got[0]["extra"]) == {"id": "S1"}
+    assert json.loads(got[0]["extra"]) == {"id": "V1"}
     assert got[1]["extra"] is None
 
 
@@ -171,7 +171,7 @@ def test_convert_and_serialize(spark, tables):
     assert bib["robot_version"] == "catalog_v1" and bib["source"] == "catalog"
     assert bib["content"]["pagination"] == {"volume": "XII", "first_page": " None"}
     assert bib["content"]["authorship"][0] == {"display_name": "A", "orcid": "o1", "position": "first"}
-    assert doc["enhancements"][2]["content"]["locations"][0]["extra"] == {"id": "S1"}
+    assert doc["enhancements"][2]["content"]["locations"][0]["extra"] == {"id": "V1"}
     assert doc["enhancements"][5]["content"]["association_type"] == "cites"
     assert "authorship" not in lines[8]["enhancements"][0]["content"]
     assert lines[8]["enhancements"][0]["content"]["pagination"] == {}
