@@ -3,9 +3,9 @@ WITH p AS (
   SELECT DISTINCT ON (request_id, slice_date, page_no) * FROM work_pages),
 e AS (
   SELECT request_id, date_basis, slice_date, page_no,
-         json_valid(body) AND json_type(body, '$.meta') = 'OBJECT'
+         CASE WHEN json_valid(body) THEN json_type(body, '$.meta') = 'OBJECT'
            AND json_type(body, '$.meta.count') IN ('UBIGINT', 'BIGINT')
-           AND json_type(body, '$.results') = 'ARRAY' AS readable,
+           AND json_type(body, '$.results') = 'ARRAY' ELSE false END AS readable,
          body
   FROM p),
 r AS (

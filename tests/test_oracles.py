@@ -10,6 +10,8 @@ import pytest
 from bibflow.jobs import pages, runs, storage, streams, works
 from bibflow.jobs.sql import oracle_queries
 from bibflow.sources.tables import TABLES
+from tests.samples import sample_pages, sample_requests, sample_works
+from tests.tables import write_tables
 
 SQL = oracle_queries()
 MODULES = (works, pages, storage, runs, streams)
@@ -38,16 +40,24 @@ def rows_of(records, columns):
     return sorted((tuple(normal(r[c]) for c in columns) for r in records), key=repr)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.fixture(scope="module")
+def made(spark):
+    return write_tables(spark, works=sample_works(), work_pages=sample_pages(), refresh_requests=sample_requests())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "made"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_job_matches_sql(spark, data_dir, folder, name):
-    tables = os.path.join(data_dir, folder)
+def test_job_matches_sql(spark, data_dir, made, folder, name):
+    tables = made if folder == "made" else os.path.join(data_dir, folder)
     df = job(name)(spark, tables)
     columns = df.columns
     got = rows_of([r.asDict() for r in df.collect()], columns)
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables}/{t}.parquet')")
+        source = f"{tables}/{t}.parquet"
+        if os.path.isdir(source):
+            source += "/*.parquet"
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source}')")
     cur = con.execute(SQL[name])
     names = [d[0] for d in cur.description]
     expected = rows_of([dict(zip(names, r)) for r in cur.fetchall()], columns)
