@@ -54,7 +54,7 @@ def page_summary(pages: DataFrame) -> DataFrame:
         "request_id", "date_basis", "slice_date", "page_no", "cursor", "reason", "next_cursor",
         F.when(readable, F.col("expected")).alias("expected"),
         F.when(readable, F.size("results")).cast("long").alias("n_readable"),
-        F.size("results").alias("n_results"),
+        F.when(F.col("results").isNotNull(), F.size("results")).alias("n_results"),
         readable.alias("readable"))
 
 

@@ -22,6 +22,11 @@ from bibflow.operators.records import (
 from bibflow.sources.tables import profile, read_table
 
 
+def array_length(c) -> F.Column:
+    """Elements of an array, 0 for a null array (also where size(null) is -1)."""
+    return F.when(c.isNull(), F.lit(0)).otherwise(F.size(c)).cast("int")
+
+
 def works(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "works")
 
@@ -129,7 +134,7 @@ def extract_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     host = json_string(F.try_parse_json(F.col("primary_location").getField("source")), "$.host_organization_name")
 
     def n(c: str):
-        return F.coalesce(F.size(c), F.lit(0)).cast("int")
+        return array_length(F.col(c))
     return df.select(
         "seq", strip_url(ids.getField("catalog")).alias("work_id"), ids.getField("doi").alias("raw_doi"),
         parse_int64(strip_url(ids.getField("pmid"))).alias("pubmed_id"),
@@ -223,7 +228,7 @@ def build_bibliographic(spark: SparkSession, tables_dir: str) -> DataFrame:
         conversion_date(F.col("publication_date")).alias("publication_date"),
         "publication_year", "publisher",
         F.col("venue").isNotNull().alias("has_venue"),
-        F.coalesce(F.size(authors_column()), F.lit(0)).cast("int").alias("n_authors"))
+        array_length(authors_column()).alias("n_authors"))
 
 
 def assign_visibility(spark: SparkSession, tables_dir: str, honor_retractions: bool = False) -> DataFrame:

@@ -13,17 +13,17 @@ WORKS = (
 )
 
 WORK_PAGES = ("request_id bigint, date_basis string, slice_date date, page_no bigint, cursor string, "
-              "fetched_at timestamp, body string")
+              "fetched_at timestamp_ntz, body string")
 
-REFRESH_REQUESTS = ("request_id bigint, requested_at timestamp, source string, date_basis string, "
+REFRESH_REQUESTS = ("request_id bigint, requested_at timestamp_ntz, source string, date_basis string, "
                     "start_date date, stop_date date, work_limit bigint, today date")
 
-STORED_FILES = "container string, path string, size_bytes bigint, modified_at timestamp"
+STORED_FILES = "container string, path string, size_bytes bigint, modified_at timestamp_ntz"
 
 EXPORT_LINES = "container string, path string, line_no bigint, line string"
 
 IMPORT_BATCHES = ("batch_id string, import_id string, container string, path string, source_name string, "
-                  "registered_at timestamp")
+                  "registered_at timestamp_ntz")
 
 IMPORT_RESULTS = "batch_id string, batch_status string, result_status string, failure_detail string"
 

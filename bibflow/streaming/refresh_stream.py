@@ -18,7 +18,7 @@ from bibflow.operators import convert as cv
 from bibflow.sources import pages as pg
 
 PAGES_SCHEMA = ("request_id bigint, date_basis string, slice_date date, page_no bigint, cursor string, "
-                "fetched_at timestamp, body string")
+                "fetched_at timestamp_ntz, body string")
 OUTPUT_SCHEMA = ("request_id bigint, slice_date date, page_no bigint, position int, status string, line string")
 
 
