@@ -45,7 +45,16 @@ def _page(req, day, no, body, cursor="*"):
 def sample_pages():
     d1, d2 = dt.date(2024, 3, 15), dt.date(2024, 3, 16)
     good = _page(1, d1, 1, page_body([{"id": "W1"}, {"id": "W2"}], count=3, next_cursor="n"))
-    return [
+    chain = []
+    # An eleven-page chain landed out of page order, and a slice whose cursors loop.
+    for i in range(1, 12):
+        nxt = f"k{i + 1}" if i < 11 else None
+        chain.append(_page(5, d1, 20 - i, page_body([{"id": f"W9{i}"}], count=11, next_cursor=nxt),
+                           cursor="*" if i == 1 else f"k{i}"))
+    loop = [_page(6, d1, 1, page_body([{"id": "W1"}], next_cursor="a")),
+            _page(6, d1, 2, page_body([{"id": "W2"}], next_cursor="b"), cursor="a"),
+            _page(6, d1, 3, page_body([{"id": "W3"}], next_cursor="a"), cursor="b")]
+    return chain + loop + [
         good, good,
         _page(1, d1, 2, page_body([{"id": "W3"}], count=4), cursor="n"),
         _page(1, d2, 1, '{"meta":{"count":"2"},"results":[{"id":"W4"}]}'),
