@@ -31,6 +31,8 @@ def normal(v):
         return v.replace(tzinfo=None)
     if hasattr(v, "item"):
         return v.item()
+    if isinstance(v, dict):
+        return tuple(normal(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(normal(x) for x in v)
     return v
