@@ -28,3 +28,15 @@ def test_ingest_writes_each_convertible_record_once(spark, sf001):
     summary = glob.glob(f"{root}/runs/*/error_summary.json")
     assert summary and "1" in json.load(open(summary[0]))
     assert os.path.isdir(glob.glob(f"{root}/runs/*/quarantine_records")[0])
+
+
+def test_stream_matches_batch_conversion(spark, sf001):
+    from bibflow.jobs.streams import refresh_stream
+    root = tempfile.mkdtemp(prefix="bibflow-stream-")
+    streamed = refresh_stream(spark, sf001, root=root)
+    works = with_identity(parse_page_works(spark, sf001))
+    expected = works.filter(F.col("status").isin("ok", "repaired")).count()
+    rows = streamed.collect()
+    assert len(rows) == expected
+    assert len({(r.request_id, r.slice_date, r.page_no, r.position) for r in rows}) == len(rows)
+    assert all(json.loads(r.line)["enhancements"][0]["content"]["enhancement_type"] == "bibliographic" for r in rows)
