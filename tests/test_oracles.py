@@ -1,6 +1,7 @@
 """Jobs compared with their reference SQL, run by DuckDB over the same tables."""
 
 import datetime as dt
+import json
 import math
 import os
 
@@ -25,6 +26,12 @@ def job(name):
 
 
 def normal(v):
+    if isinstance(v, str) and v[:1] == "{":
+        # JSON objects are compared as parsed JSON (key order is not part of the result).
+        try:
+            return json.dumps(json.loads(v), sort_keys=True)
+        except ValueError:
+            return v
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, dt.datetime):
