@@ -1,0 +1,35 @@
+"""Connected components of an undirected graph held as an edge table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Give each node of the edges (a, b) that isn't its component's smallest its `component`, that smallest node.
+
+    Nodes repeatedly move their neighbours to the smallest node they know (large-star and small-star steps), which ends
+    after a logarithmic number of rounds with one edge per node. Each round cuts its lineage with a checkpoint. A node
+    with many neighbours only takes part in minimums and inner joins, which Spark aggregates early and splits.
+    """
+    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct().checkpoint()
+    before = None
+    while (now := edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()) != before:
+        before = now
+        edges = _small_star(_large_star(edges)).checkpoint()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node among the node and its neighbours."""
+    both = edges.union(edges.select(F.col("b"), F.col("a")))
+    least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
+    return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of these."""
+    least = edges.groupBy("a").agg(F.min("b").alias("least"))
+    moved = edges.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return moved.union(least).distinct()
