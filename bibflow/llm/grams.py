@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
-PIECE_BYTES = 1 << 23
+PIECE_BYTES = 1 << 21
 BASE = 0x9E3779B97F4A7C15
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
