@@ -60,7 +60,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Count the n-grams of about `rows_per_language` whole texts of each language (all, where it has fewer).
 
-    Rows without a language or text teach nothing. Tasks send one count vector per language.
+    Rows without a language or text teach nothing. Spark adds up the counts, so
+    that the driver gets one number per language and n-gram slot.
     """
     labelled = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang")).where(F.col("lang").isNotNull())
     picked = sample_per_class(labelled, "lang", "id", rows_per_language)
@@ -75,16 +76,17 @@ def fit_language_model(
                 for lang in set(langs):
                     n = np.bincount(slot[(langs == lang)[row]], minlength=SLOTS)
                     counts[lang] = counts.get(lang, 0) + n
-        yield pa.RecordBatch.from_pylist(
-            [{"lang": k, "counts": v.astype(np.int64).tobytes()} for k, v in counts.items()],
-            pa.schema([("lang", pa.string()), ("counts", pa.binary())]),
-        )
-
-    counts: dict[str, np.ndarray] = {}
-    for lang, part in sample.repartition(FIT_TASKS, "id").mapInArrow(count, "lang string, counts binary").collect():
-        counts[lang] = counts.get(lang, 0) + np.frombuffer(part, np.int64)
-    languages = sorted(counts)
-    table = np.array([counts[lang] for lang in languages], float).reshape(-1, SLOTS) + 0.5
+        for lang, n in counts.items():
+            slot = np.flatnonzero(n)
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(slot), pa.string()), pa.array(slot), pa.array(n[slot])], names=["lang", "slot", "n"])
+
+    counted = sample.repartition(FIT_TASKS, "id").mapInArrow(count, "lang string, slot bigint, n bigint")
+    total = counted.groupBy("lang", "slot").agg(F.sum("n").alias("n")).toArrow()
+    names = np.array(total["lang"].to_pylist(), object)
+    languages = sorted(set(names))
+    table = np.full((len(languages), SLOTS), 0.5)
+    for lang, row in zip(languages, table):
+        row[np.asarray(total["slot"])[names == lang]] += np.asarray(total["n"])[names == lang]
     return LanguageModel(languages, np.log(table / table.sum(1, keepdims=True)))
 
 
