@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bibflow.llm.components import connected_components
 from bibflow.llm.grams import SPACED, draws, mix, ngrams, text_bytes, words
 from bibflow.llm.texts import add_columns
+from bibflow.workspace import shared_root
 
 SHINGLE_WORDS = 5
 PERMUTATIONS = 40
@@ -116,6 +117,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     family, and within a family all sets are compared in full, so no link between members is missed. A large family is
     dealt out in blocks, and each task compares two blocks: nothing lists all pairs, and no task holds a whole family.
     """
+    shared_root(docs.sparkSession)
     signed = sign_documents(docs, id_col, text_col).withColumnRenamed(id_col, "id").checkpoint()
     key = ["key_a", "key_b"]
     distinct = signed.where("n_shingles > 0").groupBy(*key).agg(F.min("id").alias("node"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"))

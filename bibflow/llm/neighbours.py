@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from bibflow.workspace import shared_root
+
 PIVOTS = 64
 SUMMARY_PARTS = 64
 BLOCK_ROWS = 16_384
@@ -62,6 +64,7 @@ def nearest_rows(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str =
     pivot. The summaries' rows give each query a score that k candidates reach, and pivot and radius bound what a cell can
     offer, so a query is sent only to the cells that may hold a better row. Cells and their queries are dealt out in blocks.
     """
+    shared_root(vectors.sparkSession)
     whole = F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale))
     sound = F.col(vector_col).isNotNull() & ~F.exists(vector_col, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     rows = vectors.where(sound).select(F.col(id_col).cast("bigint").alias("id"), is_query.alias("asks"), whole.alias("vector"))
