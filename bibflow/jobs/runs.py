@@ -67,8 +67,7 @@ def write_jsonl_parts(spark: SparkSession, tables_dir: str, start: str | None =
     today = today or (dt.date.fromisoformat(stop) + dt.timedelta(days=1)).isoformat()
     base = base_name(source, start, stop, today)
     out = f"{_root(spark, root, 'exports')}/exports"
-    # Lines are converted once into the checkpoint; numbering samples and
-    # shuffles that copy instead of converting every work again.
+    # Lines are converted once into the checkpoint; numbering samples that copy.
     lines = serialize_jsonl(spark, tables_dir).checkpoint()
     parts = assign_parts(lines, ["seq"], size).withColumn(
         "file_name", F.format_string(f"{base}_part_%03d.jsonl", F.col("part_no")))
@@ -159,7 +158,7 @@ def ingest_range(spark: SparkSession, tables_dir: str, request_id: int | None =
     todo = windows.join(pages.select("request_id").distinct(), "request_id")
     if request_id is not None:
         todo = todo.filter(F.col("request_id") == F.lit(request_id))
-    reqs = [_request(r.asDict(), f"{root}/exports/{r['date_basis']}") for r in todo.orderBy("request_id").collect()]
+    reqs = [_request(r.asDict(), f"{root}/exports/{r['date_basis']}/request_{r['request_id']}") for r in todo.orderBy("request_id").collect()]
     lines, _ = ingest_requests(spark, pages, reqs, _robot(spark, tables_dir), f"{root}/runs/{uuid.uuid4().hex}",
                                on_error, size, pct)
     return lines.select("file_name", "part_no", "line_no", "arrival_no", "line")
@@ -178,7 +177,7 @@ def refresh_request(spark: SparkSession, tables_dir: str, request_id: int, root:
         return None
     r = row.asDict()
     container = container or _default_container(spark, tables_dir)
-    folder = f"exports/{r['date_basis']}"
+    folder = f"exports/{r['date_basis']}/request_{request_id}"
     req = _request(r, f"{root}/{container}/{folder}")
     run_dir = f"{root}/runs/request_{request_id}"
     lines, results = ingest_requests(spark, read_table(spark, tables_dir, "work_pages"), [req],

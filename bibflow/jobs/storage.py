@@ -91,7 +91,7 @@ def uncommitted_days(spark: SparkSession, tables_dir: str, today: str | None = N
     inner = gaps(windows, ["source"]).select("source", "gap_start", "gap_stop")
     tail = (windows.groupBy("source").agg(F.max("stop_date").alias("_last"))
             .select("source", F.date_add("_last", 1).alias("gap_start"), F.date_sub(today_lit, 1).alias("gap_stop")))
-    spans = inner.unionByName(tail).filter(F.col("gap_start") <= F.col("gap_stop"))
+    spans = inner.unionByName(tail).withColumn("gap_stop", F.least("gap_stop", F.date_sub(today_lit, 1))).filter(F.col("gap_start") <= F.col("gap_stop"))
     return spans.select("source", F.explode(F.sequence("gap_start", "gap_stop")).alias("day"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 SLICE = ["request_id", "slice_date"]
 
 
-def chain_positions(nodes: DataFrame, max_rounds: int = 40) -> DataFrame:
+def chain_positions(nodes: DataFrame) -> DataFrame:
     """Positions of the pages reached from each slice's first page.
 
     `nodes` has SLICE + [page_no, cursor, next_cursor, follows] where
@@ -35,7 +35,7 @@ def chain_positions(nodes: DataFrame, max_rounds: int = 40) -> DataFrame:
               .agg(F.min("page_no").alias("x")).withColumn("pos", F.lit(0).cast("long")))
     reached = starts.checkpoint()
     step = 1
-    for _ in range(max_rounds):
+    while True:
         moved = (reached.join(jump, SLICE + ["x"])
                  .select(*SLICE, F.col("y").alias("x"), (F.col("pos") + F.lit(step)).alias("pos")))
         new_nodes = moved.join(reached.select(*SLICE, "x"), SLICE + ["x"], "left_anti")

@@ -90,6 +90,16 @@ def _links(name: str) -> Column:
         x.alias("identifier"), F.lit("catalog").alias("identifier_type")))
 
 
+def drop_null_members(line: Column) -> Column:
+    """Compact JSON text without the members whose value is null, at every level.
+
+    Both patterns consume whole strings, so text inside a string is never taken for a member.
+    """
+    string = r'"(?:[^"\\]++|\\.)*+"'
+    without = F.regexp_replace(line, rf"{string}:null(?=[,}}]),?|({string})", "$1")
+    return F.regexp_replace(without, rf",(?=\}})|({string})", "$1")
+
+
 def json_line(source: str, robot_version: str | None) -> Column:
     """One compact JSON object per reference; null fields are omitted."""
     def envelope(content: Column) -> Column:
@@ -131,5 +141,5 @@ def json_line(source: str, robot_version: str | None) -> Column:
          .otherwise(i.getField("identifier").cast("variant")).alias("identifier"),
         i.getField("identifier_type").alias("identifier_type"),
         i.getField("other_identifier_name").alias("other_identifier_name")))
-    return F.to_json(F.struct(F.col("visibility").alias("visibility"), identifiers.alias("identifiers"),
-                              enhancements.alias("enhancements")))
+    return drop_null_members(F.to_json(F.struct(
+        F.col("visibility").alias("visibility"), identifiers.alias("identifiers"), enhancements.alias("enhancements"))))

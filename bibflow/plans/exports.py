@@ -91,7 +91,7 @@ def write_parts(spark: SparkSession, numbered: DataFrame, out_dir: str, base: st
             target = f"{out_dir}/{part_file_name(base, part_no)}"
             tpath = jvm.org.apache.hadoop.fs.Path(target)
             if fs.exists(tpath):
-                fs.delete(tpath, False)
+                raise FileExistsError(f"{target} was written by an earlier run")
             if not fs.rename(parts[part_no], tpath):
                 raise RuntimeError(f"could not publish {target}")
             published.append(target)

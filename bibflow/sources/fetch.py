@@ -76,7 +76,6 @@ class CatalogPagesReader(DataSourceReader):
         self.limit = int(options["limit"]) if options.get("limit") not in (None, "") else None
         self.retries = int(options.get("retries", "10"))
         self.backoff = float(options.get("backoff_seconds", "5"))
-        self.max_pages = int(options.get("max_pages", "1000000"))
 
     def partitions(self) -> list[SlicePartition]:
         days = (self.stop - self.start).days + 1
@@ -97,7 +96,11 @@ class CatalogPagesReader(DataSourceReader):
         cursor: str | None = "*"
         page_no = 0
         seen = 0
-        while cursor is not None and page_no < self.max_pages:
+        asked: set[str] = set()
+        while cursor is not None:
+            if cursor in asked:
+                raise RuntimeError(f"the scan of {partition.day} came back to cursor {cursor!r} after {page_no} pages")
+            asked.add(cursor)
             if self.limit is not None and seen >= self.limit:
                 break
             body = self._fetch(fetch, partition.day, cursor)

@@ -21,8 +21,8 @@ def tables(spark):
                          "pdf_url": None, "license": "cc-by", "source": {"id": "V1"}})
     loc_missing_oa = json.dumps({"landing_page_url": "HTTP://x.org", "source": {}})
     loc_null_oa = json.dumps({"is_oa": None, "landing_page_url": None, "pdf_url": "https://y.org/f.pdf"})
-    loc_bad = json.dumps({"is_oa": True, "landing_page_url": "www.example.org/file.pdf"})
-    loc_bad2 = json.dumps({"landing_page_url": "https://ok.org", "pdf_url": "http://[dl.example.pl/Content/1"})
+    loc_bad = json.dumps({"is_oa": True, "landing_page_url": "library.test/no-scheme"})
+    loc_bad2 = json.dumps({"landing_page_url": "https://ok.org", "pdf_url": "https://[half-open/scan.pdf"})
     topic = json.dumps({"id": "T1", "display_name": "Topic One", "score": 0.1})
     topic_blank = json.dumps({"id": "T2", "display_name": " "})
     ws = [

@@ -106,7 +106,7 @@ def test_refresh_commits_once(spark):
     assert again == first
     from bibflow.plans.ledger import read_ledger
     assert read_ledger(spark, root).count() == 1
-    parts = glob.glob(f"{root}/*/exports/created/*.jsonl")
+    parts = glob.glob(f"{root}/*/exports/created/*/*.jsonl")
     assert len(parts) == 1
 
 
@@ -115,7 +115,7 @@ def test_refresh_fails_on_fatal_record(spark):
     d = write_tables(spark, work_pages=_pages([_page_work(1), bad]), refresh_requests=_requests([{"request_id": 1}]))
     root = tempfile.mkdtemp(prefix="bibflow-refresh-")
     assert runs.refresh(spark, d, 1, root=root).count() == 0
-    assert glob.glob(f"{root}/*/exports/created/*.jsonl") == []
+    assert glob.glob(f"{root}/*/exports/created/*/*.jsonl") == []
     out = collect(runs.ingest_range(spark, d, 1, on_error="quarantine", root=root))
     assert [r["arrival_no"] for r in out] == [1]
 

@@ -35,10 +35,10 @@ def test_scrub_is_idempotent(spark):
 
 
 def test_strip_url(spark):
-    values = ["https://example.com/path", "http://example.com/", "ftp://example.com/path", "example.com/path",
-              "https://", "", None, "HTTPS://x.org/W12?q=1#f", "https://example.com", " https://x.org/W1"]
+    values = ["https://library.test/shelf/W77", "http://library.test/shelf/", "mailto:shelf@library.test", "shelf/W77",
+              "http://", "", None, "HTTPS://x.org/W12?q=1#f", "https://library.test", " https://x.org/W1"]
     assert _one(spark, values, strip_url) == [
-        "path", "", "ftp://example.com/path", "example.com/path", "https://", "", None, "W12?q=1#f", "",
+        "W77", "", "mailto:shelf@library.test", "shelf/W77", "http://", "", None, "W12?q=1#f", "",
         " https://x.org/W1"]
 
 
@@ -48,14 +48,14 @@ def test_parse_int64(spark):
 
 
 def test_doi_classes(spark):
-    rows = [(0, {"doi": "https://doi.org/10.1234/example-doi"}), (1, {"doi": "10.1000/xyz456"}),
-            (2, {"doi": "this/is/an/invalid_doi/"}), (3, {"doi": "http://invalid_doi.com/12345"}),
+    rows = [(0, {"doi": "https://doi.org/10.4321/shelf.77"}), (1, {"doi": "10.9876/w-1"}),
+            (2, {"doi": "11.4321/wrong-prefix"}), (3, {"doi": "https://library.test/10.4321/shelf"}),
             (4, {"doi": "None"}), (5, None), (6, {"doi": " 10.1000/x"}), (7, {"doi": "HTTPS://DX.DOI.ORG/10.5555/AbC"}),
             (8, {"doi": "10.1000/a b"}), (9, {"doi": "10.123/x"})]
     df = spark.createDataFrame(rows, "i int, ids struct<doi: string>")
     doi, cls = doi_parts(F.col("ids"))
     got = [(r[0], r[1]) for r in df.orderBy("i").select(doi, cls).collect()]
-    assert got == [("10.1234/example-doi", "valid"), ("10.1000/xyz456", "valid"), (None, "invalid"),
+    assert got == [("10.4321/shelf.77", "valid"), ("10.9876/w-1", "valid"), (None, "invalid"),
                    (None, "invalid"), (None, "absent"), (None, "absent"), (None, "invalid"),
                    ("10.5555/AbC", "valid"), (None, "invalid"), (None, "invalid")]
 
