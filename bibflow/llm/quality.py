@@ -14,6 +14,7 @@ from bibflow.llm.texts import add_columns, sample_per_class
 
 SLOTS = 1 << 16
 ROWS_AT_ONCE = 256
+FOLDS = 5
 
 
 class QualityModel(NamedTuple):
@@ -112,8 +113,8 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from about `rows_per_class` whole texts of each label, 1 (good) and 0, in one task.
 
-    Rows without label or text teach nothing; a fifth of the sample only sets the probability curve, weighted by how
-    often each label occurs in all of `labels`. Without both labels every text scores the share of good labels.
+    Rows without label or text teach nothing; the probability curve comes from margins of rows that a model of the other
+    folds gives, weighted by how often each label occurs in all of `labels`. Without both labels every text scores the share of good labels.
     """
     labelled = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("good")).where("good in (0, 1)").dropDuplicates(["id"])
     counts = dict(labelled.groupBy("good").count().collect())
@@ -137,15 +138,18 @@ def fit_quality_model(
         lists = table["slots"].combine_chunks()
         first, slot = np.asarray(lists.offsets), np.asarray(lists.values)
         y = np.asarray(table["good"]) * 2 - 1
-        held = np.arange(len(y)) % 5 == 0
-        row = np.repeat(np.arange(len(y)), np.diff(first))
-        taught = ~held[row]
-        ratio = log_count_ratios(slot[taught], (y == 1)[row[taught]])
-        size = np.diff(first)[~held]
-        weight = dual_coordinate_descent(slot[taught], np.concatenate([[0], np.cumsum(size)]), y[~held], ratio)
-        margin = np.bincount(row, weight[slot], minlength=len(y))[held]
-        positive = (y == 1)[held]
-        share = np.where(positive, good / max(1, positive.sum()), bad / max(1, (~positive).sum())) / (good + bad) * held.sum()
+        row, fold = np.repeat(np.arange(len(y)), np.diff(first)), np.arange(len(y)) % FOLDS
+
+        def learn(taught: np.ndarray) -> np.ndarray:
+            at = taught[row]
+            ratio = log_count_ratios(slot[at], (y == 1)[row[at]])
+            return dual_coordinate_descent(slot[at], np.concatenate([[0], np.cumsum(np.diff(first)[taught])]), y[taught], ratio)
+
+        margin = np.zeros(len(y))
+        for k in range(FOLDS):
+            margin += np.where(fold == k, np.bincount(row, learn(fold != k)[slot], minlength=len(y)), 0)
+        weight, positive = learn(fold >= 0), y == 1
+        share = np.where(positive, good / max(1, positive.sum()), bad / max(1, (~positive).sum())) / (good + bad) * len(y)
         slope, offset = fit_probability(margin, positive, share)
         yield pa.RecordBatch.from_pylist([{"weight": weight.astype(np.float32).tobytes(), "slope": slope, "offset": offset}])
 
