@@ -116,6 +116,22 @@ def unpack_pages(pages: DataFrame) -> DataFrame:
         json_string(F.try_parse_json("work"), "$.id").alias("work_id"))
 
 
+def _page_starts(unpacked: DataFrame) -> DataFrame:
+    """Per page, how many works its request holds before it (`_start`), and how many earlier requests hold (`_before`)."""
+    per_page = unpacked.groupBy(*PAGE_KEY).agg((F.max("position").cast("long") + 1).alias("_n"))
+    in_slice = Window.partitionBy("request_id", "slice_date").orderBy("page_no")
+    per_page = per_page.withColumn("_page_start", F.sum("_n").over(in_slice) - F.col("_n"))
+    per_slice = per_page.groupBy("request_id", "slice_date").agg(F.sum("_n").alias("_slice_n"))
+    in_request = Window.partitionBy("request_id").orderBy("slice_date")
+    per_slice = per_slice.withColumn("_slice_start", F.sum("_slice_n").over(in_request) - F.col("_slice_n"))
+    # One row per request: the only table that a single task sorts.
+    per_request = per_slice.groupBy("request_id").agg(F.sum("_slice_n").alias("_request_n"))
+    per_request = per_request.withColumn(
+        "_before", F.sum("_request_n").over(Window.orderBy("request_id")) - F.col("_request_n")).drop("_request_n")
+    return (per_page.join(per_slice, ["request_id", "slice_date"]).join(per_request, "request_id")
+            .select(*PAGE_KEY, (F.col("_slice_start") + F.col("_page_start")).alias("_start"), "_before"))
+
+
 def arrival_numbers(unpacked: DataFrame) -> DataFrame:
     """Number unpacked works 1, 2, ... in arrival order within each request.
 
@@ -124,15 +140,7 @@ def arrival_numbers(unpacked: DataFrame) -> DataFrame:
     first within each day slice and then across the slices of a request, so no
     window ever holds the works themselves.
     """
-    per_page = unpacked.groupBy(*PAGE_KEY).agg(F.count(F.lit(1)).alias("_n"))
-    in_slice = Window.partitionBy("request_id", "slice_date").orderBy("page_no")
-    per_page = per_page.withColumn("_page_start", F.sum("_n").over(in_slice) - F.col("_n"))
-    per_slice = per_page.groupBy("request_id", "slice_date").agg(F.sum("_n").alias("_slice_n"))
-    in_request = Window.partitionBy("request_id").orderBy("slice_date")
-    per_slice = per_slice.withColumn("_slice_start", F.sum("_slice_n").over(in_request) - F.col("_slice_n"))
-    offsets = (per_page.join(per_slice, ["request_id", "slice_date"])
-               .select(*PAGE_KEY, (F.col("_slice_start") + F.col("_page_start")).alias("_start")))
-    return (unpacked.join(offsets, PAGE_KEY)
+    return (unpacked.join(_page_starts(unpacked).drop("_before"), PAGE_KEY)
             .withColumn("arrival_no", F.col("_start") + F.col("position") + 1)
             .drop("_start"))
 
@@ -158,12 +166,19 @@ def _string_or_null(c: Column, v: Column, path: str) -> Column:
     return F.when(F.schema_of_variant(F.variant_get(v, path, "variant")) == "STRING", c)
 
 
+def _strings(v: Column, path: str) -> Column:
+    # Elements that are not JSON strings read as null, and so does a member that is not an array.
+    elements = F.when(F.schema_of_variant(F.variant_get(v, path, "variant")).startswith("ARRAY"),
+                      F.try_variant_get(v, path, "array<variant>"))
+    return F.transform(elements, lambda x: F.when(F.schema_of_variant(x) == "STRING", x.cast("string")))
+
+
 def parse_page_works(unpacked: DataFrame) -> DataFrame:
     """Read unpacked page results into the typed works shape.
 
     A member of the wrong JSON type reads as null and is never coerced.
-    `seq` is unique and increases with arrival order: it packs the day of the
-    slice, the page and the position under the request id.
+    `seq` numbers the works in arrival order over all requests; pages may hold
+    any number of works.
     """
     nested = F.from_json("work", WORK_NESTED_SCHEMA)
     v = F.col("_v")
@@ -171,6 +186,8 @@ def parse_page_works(unpacked: DataFrame) -> DataFrame:
     ids = F.col("_n.ids")
     ids_typed = F.when(F.schema_of_variant(F.variant_get(v, "$.ids", "variant")).startswith("OBJECT"), F.struct(
         *[_string_or_null(ids.getField(m), v, f"$.ids.{m}").alias(m) for m in ("catalog", "doi", "mag", "pmid", "pmcid")]))
+    biblio = F.when(F.schema_of_variant(F.variant_get(v, "$.biblio", "variant")).startswith("OBJECT"), F.struct(
+        *[_string_or_null(F.col(f"_n.biblio.{m}"), v, f"$.biblio.{m}").alias(m) for m in ("volume", "issue", "first_page", "last_page")]))
     source = json_text(v, "$.primary_location.source")
     primary = F.when(F.schema_of_variant(F.variant_get(v, "$.primary_location", "variant")).startswith("OBJECT"),
                      F.struct(source.alias("source")))
@@ -179,28 +196,17 @@ def parse_page_works(unpacked: DataFrame) -> DataFrame:
         *[c for c in unpacked.columns if c == "arrival_no"],
         *_typed_members(v),
         ids_typed.alias("ids"),
-        F.col("_n.biblio").alias("biblio"),
+        biblio.alias("biblio"),
         primary.alias("primary_location"),
         F.col("_n.authorships").alias("authorships"),
         F.col("_n.locations").alias("locations"),
         F.col("_n.topics").alias("topics"),
-        F.col("_n.referenced_works").alias("referenced_works"),
-        F.col("_n.related_works").alias("related_works"),
+        _strings(v, "$.referenced_works").alias("referenced_works"),
+        _strings(v, "$.related_works").alias("related_works"),
         F.col("_n.abstract_inverted_index").alias("abstract_inverted_index"),
     )
-    return typed.withColumn("seq", page_work_seq()).select(
+    typed = (typed.join(_page_starts(unpacked), PAGE_KEY)
+             .withColumn("seq", F.col("_before") + F.col("_start") + F.col("position") + 1))
+    return typed.select(
         "request_id", "date_basis", "slice_date", "page_no", "position", "expected",
         *[c for c in typed.columns if c == "arrival_no"], "seq", *WORK_COLUMNS)
-
-
-def page_work_seq() -> Column:
-    """A bigint that orders page works by (request_id, slice_date, page_no, position).
-
-    Bit layout, high to low: request id (17 bits), days since 1970 (17 bits),
-    page number (21 bits), position (8 bits; a page holds at most 200 results).
-    """
-    days = F.datediff(F.col("slice_date"), F.lit("1970-01-01").cast("date")).cast("long")
-    return (F.shiftleft(F.col("request_id").cast("long"), 46)
-            + F.shiftleft(days, 29)
-            + F.shiftleft(F.col("page_no").cast("long"), 8)
-            + F.col("position").cast("long"))
