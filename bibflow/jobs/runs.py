@@ -18,7 +18,7 @@ from bibflow.jobs.storage import source_names
 from bibflow.jobs.works import serialize_jsonl
 from bibflow.plans import ledger as lg
 from bibflow.plans.exports import DEFAULT_PART_SIZE, assign_parts, base_name, plan_parts, write_parts
-from bibflow.plans.imports import build_manifest, register_files
+from bibflow.plans.imports import build_manifest, register_files, retried_imports
 from bibflow.plans.ingest import Request, ingest_requests
 from bibflow.plans.windows import resolve_windows
 from bibflow.sources.storage import marker_name
@@ -94,6 +94,18 @@ def import_stored_exports(spark: SparkSession, tables_dir: str, container: str |
     return spark.read.parquet(path)
 
 
+def retry_imports(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Register the files of failed and cancelled imports again and write the new manifest.
+
+    Files that are missing or cut short are reported and not registered.
+    """
+    retried = retried_imports(*[read_table(spark, tables_dir, t) for t in (
+        "import_batches", "import_results", "stored_files", "export_lines", "import_profiles")])
+    path = f"{_root(spark, root, 'retries')}/manifest"
+    retried.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def commit_run(spark: SparkSession, tables_dir: str, container: str | None = None, source: str = "catalog",
                start: str | None = None, stop: str | None = None, base: str | None = None,
                import_id: str | None = None, batch_ids: list[str] | None = None,

@@ -100,3 +100,31 @@ def register_files(files: DataFrame, lines: DataFrame, profiles: DataFrame, impo
         F.lit(prof["source_name"]).alias("source_name"),
         F.lit(prof["expected_reference_count"]).cast("long").alias("expected_reference_count"))
 
+
+def retried_imports(batches: DataFrame, results: DataFrame, files: DataFrame, lines: DataFrame,
+                    profiles: DataFrame) -> DataFrame:
+    """What to do about each file whose latest import failed or was cancelled.
+
+    `registered` files get new ids that hash the batches they replace, so a
+    rerun on the same tables gives the same ids and a later retry new ones.
+    """
+    latest = F.max(F.struct("registered_at", "batch_id", "source_name")).alias("_b")
+    last = batches.groupBy("container", "path").agg(latest).select(
+        "container", "path", F.col("_b.batch_id").alias("old_batch_id"), F.col("_b.source_name").alias("source_name"))
+    broken = results.where(F.col("batch_status").isin("failed", "cancelled")).select(F.col("batch_id").alias("old_batch_id"))
+    due = last.join(broken, "old_batch_id", "left_semi")
+    sizes = files.groupBy("container", "path").agg(F.max("size_bytes").alias("size_bytes"), F.lit(True).alias("_stored"))
+    df = due.join(sizes, ["container", "path"], "left").join(line_totals(lines), ["container", "path"], "left")
+    action = (F.when(F.col("_stored").isNull(), F.lit("missing"))
+              .when(F.col("size_bytes") < F.coalesce("line_bytes", F.lit(0)), F.lit("cut_short"))
+              .otherwise(F.lit("registered")))
+    df = df.withColumn("action", action)
+    again = F.col("action") == "registered"
+    # One row per source name, of which there are few.
+    runs = df.where(again).groupBy("source_name").agg(F.max("old_batch_id").alias("_last"))
+    import_id = stable_uuid(F.lit("retry"), F.col("source_name"), F.col("_last"))
+    runs = runs.join(profiles.dropDuplicates(["source_name"]), "source_name", "left").select(
+        "source_name", import_id.alias("import_id"), "processor_name", "processor_version", F.lit("registered").alias("action"))
+    return df.join(runs, ["source_name", "action"], "left").select(
+        "old_batch_id", "container", "path", "action", F.coalesce("n_lines", F.lit(0)).cast("long").alias("n_rows"), "import_id",
+        F.when(again, stable_uuid(F.lit("retry"), F.col("old_batch_id"))).alias("batch_id"), "processor_name", "processor_version")

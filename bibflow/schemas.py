@@ -15,6 +15,9 @@ WORKS = (
 WORK_PAGES = ("request_id bigint, date_basis string, slice_date date, page_no bigint, cursor string, "
               "fetched_at timestamp_ntz, body string")
 
+SCAN_ANSWERS = ("request_id bigint, date_basis string, slice_date date, filter string, cursor string, "
+                "attempt_no bigint, answered_at timestamp_ntz, status bigint, body string")
+
 REFRESH_REQUESTS = ("request_id bigint, requested_at timestamp_ntz, source string, date_basis string, "
                     "start_date date, stop_date date, work_limit bigint, today date")
 
@@ -31,7 +34,7 @@ IMPORT_PROFILES = ("import_source string, processor_name string, processor_versi
                    "expected_reference_count bigint")
 
 TABLE_SCHEMAS = {
-    "works": WORKS, "work_pages": WORK_PAGES, "refresh_requests": REFRESH_REQUESTS,
+    "works": WORKS, "work_pages": WORK_PAGES, "scan_answers": SCAN_ANSWERS, "refresh_requests": REFRESH_REQUESTS,
     "stored_files": STORED_FILES, "export_lines": EXPORT_LINES, "import_batches": IMPORT_BATCHES,
     "import_results": IMPORT_RESULTS, "import_profiles": IMPORT_PROFILES,
 }

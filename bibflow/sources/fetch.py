@@ -1,23 +1,22 @@
-"""Landing result pages from a cursor-paged catalogue API as a Spark data source.
-
-Each day slice of the requested window is one input partition, read by one
-executor task that follows its own cursor from `*` until the upstream's
-next_cursor runs out. The page fetcher is injected by name
-(`module:function`, importable on executors) and called as
-`fetch(date_basis, day, cursor, page_size)` returning the response body. A
-transient failure (an exception) is retried with exponential back-off; a
-lasting one fails the task, and Spark's task retry takes over. With a
-`limit` option a slice stops paging once it has that many results.
-
-    spark.dataSource.register(CatalogPages)
-    pages = (spark.read.format("catalog_pages")
-             .option("fetcher", "mypkg.client:fetch_page").option("date_basis", "created")
-             .option("start", "2024-03-15").option("stop", "2024-03-18").option("request_id", "7")
-             .load())
-
-The result has the shape of the landed pages table, so every page job can
-run on it; land it once (write it) before auditing, since a second read
-would fetch again.
+"""Asking a cursor-paged catalogue API for result pages, as a Spark data source.
+
+Every answer is recorded as one row, failed attempts included, in the shape of
+the scan answers table; `bibflow.sources.scans` then decides which pages land.
+The client is injected by name (`module:function`, importable on executors) and
+called as `fetch(filter, cursor, page_size)`. It returns the HTTP status and
+the response body; an OSError (a timeout, a lost connection) counts as an
+answer without status.
+
+    spark.dataSource.register(CatalogAnswers)
+    answers = (spark.read.format("catalog_answers")
+               .option("fetcher", "mypkg.client:fetch_page").option("date_basis", "created")
+               .option("start", "2024-03-15").option("stop", "2024-03-18").option("request_id", "7")
+               .load())
+
+Each day is one input partition, read by one task that follows the day's
+cursor. A scan with a `limit` asks its days in order in a single task, so that
+it stops as soon as it holds enough results. Write the answers before using
+them: a second read would ask again.
 """
 
 from __future__ import annotations
@@ -30,96 +29,102 @@ from collections.abc import Iterator
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from bibflow.schemas import WORK_PAGES
+from bibflow.schemas import SCAN_ANSWERS
 
 # Upstream maximum results per page.
 PAGE_SIZE = 200
 
+# Retries of one ask after its first attempt.
+RETRIES = 10
+
+NOT_FOUND = 404
+
 
 def load_fetcher(name: str):
     module, _, attr = name.partition(":")
     return getattr(importlib.import_module(module), attr)
 
 
-def next_cursor(body: str) -> str | None:
-    """The page's meta.next_cursor, or None when it is absent or the body is not JSON."""
-    try:
-        meta = json.loads(body).get("meta") or {}
-    except (ValueError, AttributeError):
-        return None
-    cursor = meta.get("next_cursor") if isinstance(meta, dict) else None
-    return cursor if isinstance(cursor, str) else None
+def day_filter(basis: str, day: str, extra: str | None = None) -> str:
+    """The upstream filter for one day of a scan, followed by any further filter."""
+    return f"from_{basis}_date:{day},to_{basis}_date:{day}" + (f",{extra}" if extra else "")
 
 
-def result_count(body: str) -> int:
+def page_outline(body: str | None) -> tuple[str | None, int]:
+    """A page's next cursor and its number of results; (None, 0) where the body doesn't say."""
     try:
-        results = json.loads(body).get("results")
-    except (ValueError, AttributeError):
-        return 0
-    return len(results) if isinstance(results, list) else 0
+        page = json.loads(body or "")
+    except ValueError:
+        return None, 0
+    if not isinstance(page, dict):
+        return None, 0
+    meta, results = page.get("meta"), page.get("results")
+    cursor = meta.get("next_cursor") if isinstance(meta, dict) else None
+    return (cursor if isinstance(cursor, str) and cursor else None), len(results) if isinstance(results, list) else 0
 
 
-class SlicePartition(InputPartition):
-    def __init__(self, day: dt.date):
-        super().__init__(day.isoformat())
-        self.day = day
+class DaysPartition(InputPartition):
+    def __init__(self, days: list[dt.date]):
+        super().__init__(",".join(d.isoformat() for d in days))
+        self.days = days
 
 
-class CatalogPagesReader(DataSourceReader):
+class CatalogAnswersReader(DataSourceReader):
     def __init__(self, options: dict):
         self.fetcher = options["fetcher"]
         self.basis = options.get("date_basis", "created")
         self.start = dt.date.fromisoformat(options["start"])
         self.stop = dt.date.fromisoformat(options["stop"])
         self.request_id = int(options.get("request_id", "0"))
+        self.extra = options.get("filter") or None
         self.page_size = int(options.get("page_size", PAGE_SIZE))
-        self.limit = int(options["limit"]) if options.get("limit") not in (None, "") else None
-        self.retries = int(options.get("retries", "10"))
-        self.backoff = float(options.get("backoff_seconds", "5"))
+        self.limit = int(options["limit"]) if options.get("limit") else None
+        self.wait = float(options.get("wait_seconds", "5"))
 
-    def partitions(self) -> list[SlicePartition]:
-        days = (self.stop - self.start).days + 1
-        return [SlicePartition(self.start + dt.timedelta(days=i)) for i in range(max(days, 0))]
+    def partitions(self) -> list[DaysPartition]:
+        days = [self.start + dt.timedelta(days=i) for i in range((self.stop - self.start).days + 1)]
+        return [DaysPartition([d]) for d in days] if self.limit is None else [DaysPartition(days)]
 
-    def _fetch(self, fetch, day: dt.date, cursor: str) -> str:
-        for attempt in range(self.retries + 1):
+    def _attempts(self, fetch, text: str, cursor: str) -> Iterator[tuple]:
+        """Each attempt of one ask until it succeeds or can't; every wait is longer than the one before."""
+        for attempt in range(1, RETRIES + 2):
             try:
-                return fetch(self.basis, day, cursor, self.page_size)
-            except Exception:
-                if attempt == self.retries:
-                    raise
-                time.sleep(self.backoff * (2 ** attempt))
-        raise RuntimeError("unreachable")
-
-    def read(self, partition: SlicePartition) -> Iterator[tuple]:
+                status, body = fetch(text, cursor, self.page_size)
+            except OSError:
+                status, body = None, None
+            yield attempt, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), status, body
+            if status in (200, NOT_FOUND):
+                return
+            if attempt <= RETRIES:
+                time.sleep(self.wait * attempt)
+
+    def read(self, partition: DaysPartition) -> Iterator[tuple]:
         fetch = load_fetcher(self.fetcher)
-        cursor: str | None = "*"
-        page_no = 0
-        seen = 0
-        asked: set[str] = set()
-        while cursor is not None:
-            if cursor in asked:
-                raise RuntimeError(f"the scan of {partition.day} came back to cursor {cursor!r} after {page_no} pages")
-            asked.add(cursor)
-            if self.limit is not None and seen >= self.limit:
-                break
-            body = self._fetch(fetch, partition.day, cursor)
-            page_no += 1
-            fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            yield (self.request_id, self.basis, partition.day, page_no, cursor, fetched_at, body)
-            seen += result_count(body)
-            cursor = next_cursor(body)
-
-
-class CatalogPages(DataSource):
-    """`spark.read.format("catalog_pages")`: one row per fetched result page."""
+        held = 0
+        for day in partition.days:
+            text = day_filter(self.basis, day.isoformat(), self.extra)
+            cursor: str | None = "*"
+            asked: set[str] = set()
+            while cursor is not None and cursor not in asked and (self.limit is None or held < self.limit):
+                asked.add(cursor)
+                status = body = None
+                for attempt, at, status, body in self._attempts(fetch, text, cursor):
+                    yield self.request_id, self.basis, day, text, cursor, attempt, at, status, body
+                if status != 200:
+                    return
+                cursor, found = page_outline(body)
+                held += found
+
+
+class CatalogAnswers(DataSource):
+    """`spark.read.format("catalog_answers")`: one row per answer of the catalogue."""
 
     @classmethod
     def name(cls) -> str:
-        return "catalog_pages"
+        return "catalog_answers"
 
     def schema(self) -> str:
-        return WORK_PAGES
+        return SCAN_ANSWERS
 
-    def reader(self, schema) -> CatalogPagesReader:
-        return CatalogPagesReader(self.options)
+    def reader(self, schema) -> CatalogAnswersReader:
+        return CatalogAnswersReader(self.options)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TABLES = (
-    "works", "work_pages", "refresh_requests", "stored_files", "export_lines",
+    "works", "work_pages", "scan_answers", "refresh_requests", "stored_files", "export_lines",
     "import_batches", "import_results", "import_profiles",
 )
 

@@ -1,19 +1,30 @@
-"""A made-up catalogue API for tests: deterministic pages, with scripted transient failures."""
+"""A made-up catalogue API for tests: deterministic pages, with scripted failures. Every call is noted in CALLS_FILE."""
 
 import json
+import os
 
-FAILURES: dict[str, int] = {}
+SIZES = {"*": 2, "c2": 2, "c3": 1}
+NEXT = {"*": "c2", "c2": "c3", "c3": None}
 
 
-def fetch_page(basis, day, cursor, page_size):
-    """Three pages per day of two, two and one results; the first call for 2024-03-16 fails once."""
-    key = f"{day.isoformat()}:{cursor}"
-    if day.isoformat() == "2024-03-16" and cursor == "*" and FAILURES.get(key, 0) < 1:
-        FAILURES[key] = FAILURES.get(key, 0) + 1
-        raise ConnectionError("made-up transient failure")
-    order = ["*", "c2", "c3"]
-    i = order.index(cursor)
-    sizes = [2, 2, 1]
-    results = [{"id": f"W{day.day}{i}{k}", "created_date": day.isoformat()} for k in range(sizes[i])]
-    nxt = order[i + 1] if i + 1 < len(order) else None
-    return json.dumps({"meta": {"count": 5, "next_cursor": nxt}, "results": results})
+def calls():
+    with open(os.environ["CALLS_FILE"], encoding="utf-8") as notes:
+        return notes.read().splitlines()
+
+
+def fetch_page(filter, cursor, page_size):
+    """Three pages a day of two, two and one results. 2024-03-16 times out once, then answers 503, then works;
+    2024-03-20 is unknown."""
+    with open(os.environ["CALLS_FILE"], "a+", encoding="utf-8") as notes:
+        notes.seek(0)
+        earlier = notes.read().splitlines().count(f"{filter} {cursor}")
+        notes.write(f"{filter} {cursor}\n")
+    day = filter.split(",")[0].split(":")[1]
+    if day == "2024-03-20":
+        return 404, "no such day"
+    if day == "2024-03-16" and cursor == "*" and earlier < 2:
+        if earlier == 0:
+            raise TimeoutError("made-up timeout")
+        return 503, "made-up upstream error"
+    results = [{"id": f"W{day[-2:]}{cursor}{k}", "created_date": day} for k in range(SIZES[cursor])]
+    return 200, json.dumps({"meta": {"count": 5, "next_cursor": NEXT[cursor]}, "results": results})
