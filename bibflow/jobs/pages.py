@@ -37,7 +37,7 @@ def quarantine_bad_pages(spark: SparkSession, tables_dir: str, root: str | None
     """
     shared_root(spark)
     root = root.rstrip("/") if root else new_run_folder(spark, "quarantine")
-    pg.quarantine_bad_pages(landed_pages(spark, tables_dir)).write.mode("overwrite").parquet(f"{root}/pages")
+    pg.quarantine_bad_pages(landed_pages(spark, tables_dir)).write.parquet(f"{root}/pages")
     return spark.read.parquet(f"{root}/pages")
 
 
@@ -274,6 +274,6 @@ def merge_work_updates(spark: SparkSession, tables_dir: str, root: str | None =
     works = read_table(spark, tables_dir, "works")
     page_works = pg.parse_page_works(pg.unpack_pages(landed_pages(spark, tables_dir)))
     candidates = merge_candidates(works, page_works)
-    candidates.filter(F.col("work_id").isNull()).write.mode("overwrite").parquet(f"{root}/without_work_id")
-    merged_snapshot(candidates).write.mode("overwrite").parquet(f"{root}/merged")
+    candidates.filter(F.col("work_id").isNull()).write.parquet(f"{root}/without_work_id")
+    merged_snapshot(candidates).write.parquet(f"{root}/merged")
     return spark.read.parquet(f"{root}/merged").select(*MERGE_KEYS)

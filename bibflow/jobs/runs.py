@@ -2,7 +2,7 @@
 
 Jobs that write take an optional `root` (a storage root with one folder per
 container); by default each call gets a fresh folder under the session's
-shared checkpoint folder.
+shared checkpoint folder. Only `refresh` keeps its folder from call to call.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from bibflow.plans.ingest import Request, ingest_requests
 from bibflow.plans.windows import resolve_windows
 from bibflow.sources.storage import marker_name
 from bibflow.sources.tables import profile, read_table
-from bibflow.workspace import new_run_folder, shared_root
+from bibflow.workspace import new_run_folder, shared_root, state_folder
 
 REFRESH_SCHEMA = ("source string, date_basis string, start_date date, stop_date date, base_name string, "
                   "n_parts int, n_lines bigint, complete boolean")
@@ -90,7 +90,7 @@ def import_stored_exports(spark: SparkSession, tables_dir: str, container: str |
                               read_table(spark, tables_dir, "export_lines"),
                               read_table(spark, tables_dir, "import_profiles"), import_source, container, prefix)
     path = f"{_root(spark, root, 'imports')}/manifest"
-    manifest.write.mode("overwrite").parquet(path)
+    manifest.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -165,13 +165,15 @@ def ingest_range(spark: SparkSession, tables_dir: str, request_id: int | None =
     fatal record under on_error='fail' writes no parts and contributes no rows.
     """
     root = _root(spark, root, "ingest")
+    run = uuid.uuid4().hex
     windows = _windows(spark, tables_dir)
     pages = read_table(spark, tables_dir, "work_pages")
     todo = windows.join(pages.select("request_id").distinct(), "request_id")
     if request_id is not None:
         todo = todo.filter(F.col("request_id") == F.lit(request_id))
-    reqs = [_request(r.asDict(), f"{root}/exports/{r['date_basis']}/request_{r['request_id']}") for r in todo.orderBy("request_id").collect()]
-    lines, _ = ingest_requests(spark, pages, reqs, _robot(spark, tables_dir), f"{root}/runs/{uuid.uuid4().hex}",
+    reqs = [_request(r.asDict(), f"{root}/exports/{r['date_basis']}/request_{r['request_id']}_{run}")
+            for r in todo.orderBy("request_id").collect()]
+    lines, _ = ingest_requests(spark, pages, reqs, _robot(spark, tables_dir), f"{root}/runs/{run}",
                                on_error, size, pct)
     return lines.select("file_name", "part_no", "line_no", "arrival_no", "line")
 
@@ -189,9 +191,11 @@ def refresh_request(spark: SparkSession, tables_dir: str, request_id: int, root:
         return None
     r = row.asDict()
     container = container or _default_container(spark, tables_dir)
-    folder = f"exports/{r['date_basis']}/request_{request_id}"
+    # A run that crashed before its commit leaves files behind; the next one writes beside them.
+    run = f"request_{request_id}_{uuid.uuid4().hex}"
+    folder = f"exports/{r['date_basis']}/{run}"
     req = _request(r, f"{root}/{container}/{folder}")
-    run_dir = f"{root}/runs/request_{request_id}"
+    run_dir = f"{root}/runs/{run}"
     lines, results = ingest_requests(spark, read_table(spark, tables_dir, "work_pages"), [req],
                                      _robot(spark, tables_dir), run_dir, on_error, size, pct)
     res = results[request_id]
@@ -204,7 +208,7 @@ def refresh_request(spark: SparkSession, tables_dir: str, request_id: int, root:
                              F.concat(F.lit(f"{folder}/"), F.col("file_name")).alias("path"), "line_no", "line")
     manifest = build_manifest(written, line_rows, read_table(spark, tables_dir, "import_profiles"),
                               container, res.base_name, import_source)
-    manifest.write.mode("overwrite").parquet(f"{run_dir}/manifest")
+    manifest.write.parquet(f"{run_dir}/manifest")
     ids = spark.read.parquet(f"{run_dir}/manifest").select("import_id", "batch_id", "part_no").collect()
     import_id = ids[0]["import_id"] if ids else str(uuid.uuid4())
     batch_ids = [x["batch_id"] for x in sorted(ids, key=lambda x: x["part_no"])]
@@ -223,9 +227,11 @@ def refresh(spark: SparkSession, tables_dir: str, request_id: int | None = None,
             on_error: str = "fail") -> DataFrame:
     """Catch up from the ledger: resolve, ingest, register, commit last.
 
-    Without a request id the earliest request (by requested_at, request_id) runs.
+    Without a request id the earliest request (by requested_at, request_id) runs. `root` holds the ledger; by default it
+    is the tables' own folder in shared storage, so that a second call adds nothing. A window without any landed page
+    isn't committed.
     """
-    root = _root(spark, root, "refresh")
+    root = root.rstrip("/") if root else state_folder(spark, "refresh", tables_dir)
     if request_id is None:
         first = (read_table(spark, tables_dir, "refresh_requests")
                  .orderBy("requested_at", "request_id").select("request_id").first())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bibflow.sources.tables import profile
 from bibflow.streaming.refresh_stream import read_output, run_stream
-from bibflow.workspace import new_run_folder, shared_root
+from bibflow.workspace import shared_root, state_folder
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -20,10 +20,11 @@ def refresh_stream(spark: SparkSession, tables_dir: str, root: str | None = None
     """Convert every landed page's convertible works once, as a restartable stream.
 
     Reads `<tables_dir>/work_pages.parquet` as a file stream; `root` holds the
-    checkpoint and the output, so calling again with the same root resumes.
+    checkpoint and the output, so calling again with the same root resumes. By default it is the
+    tables' own folder in shared storage.
     """
     shared_root(spark)
-    root = root.rstrip("/") if root else new_run_folder(spark, "stream")
+    root = root.rstrip("/") if root else state_folder(spark, "stream", tables_dir)
     version = profile(spark, tables_dir, "catalog")["processor_version"]
     table = f"{tables_dir.rstrip('/')}/work_pages.parquet"
     if _is_dir(spark, table):

@@ -108,7 +108,7 @@ def publish_parts(spark: SparkSession, parts: DataFrame, targets: dict[int, Requ
                 tpath = Path(target)
                 fs.mkdirs(tpath.getParent())
                 if fs.exists(tpath):
-                    fs.delete(tpath, False)
+                    raise FileExistsError(f"{target} was written by an earlier run")
                 if part_no == 0:
                     fs.create(tpath, True).close()
                 elif not fs.rename(found[(rid, part_no)], tpath):
@@ -143,13 +143,16 @@ def ingest_requests(spark: SparkSession, pages: DataFrame, requests: list[Reques
 
     env.filter(F.col("reason").isNotNull()).select(
         "request_id", "slice_date", "page_no", "fetched_at", "reason", F.length("body").alias("body_length")
-    ).write.mode("overwrite").parquet(f"{run_dir}/quarantine_pages")
+    ).write.parquet(f"{run_dir}/quarantine_pages")
 
     verdicts = {r["request_id"]: r.asDict() for r in completeness(env, req_df, pct).collect()}
     todo = []
     for r in requests:
         v = verdicts.get(r.request_id)
-        if v is not None and v["verdict"] == "fail":
+        if v is None:
+            # Without a landed page nobody knows whether the window is empty, so it stays open.
+            results[r.request_id] = IngestResult(r.request_id, False, r.base, r.out_dir, reason="no_pages")
+        elif v["verdict"] == "fail":
             results[r.request_id] = IngestResult(r.request_id, False, r.base, r.out_dir, reason="incomplete_scan")
         elif r.work_limit is not None and r.work_limit < 0:
             results[r.request_id] = IngestResult(r.request_id, False, r.base, r.out_dir, reason="negative_limit")
@@ -180,7 +183,7 @@ def ingest_requests(spark: SparkSession, pages: DataFrame, requests: list[Reques
     fatal = prepared.filter(F.col("status") == "fatal")
     if any(c.get("fatal", 0) for c in counts.values()):
         fatal.select("request_id", "seq", "slice_date", "page_no", "position", "status", "reason") \
-             .write.mode("overwrite").parquet(f"{run_dir}/quarantine_records")
+             .write.parquet(f"{run_dir}/quarantine_records")
 
     writing = []
     for r in todo:

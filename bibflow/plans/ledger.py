@@ -52,7 +52,7 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
 def commit(spark: SparkSession, root: str, container: str, source: str, date_basis: str,
            start: dt.date, stop: dt.date, base_name: str, import_id: str, batch_ids: list[str],
            complete: bool, request_id: int | None = None, n_parts: int = 0, n_lines: int = 0) -> dict:
-    """Write the window's marker (replacing an earlier one) and append its ledger row."""
+    """Write the window's marker (replacing an earlier one) and append its ledger row, unless that is there already."""
     path = marker_name(source, start.isoformat(), stop.isoformat())
     body = json.dumps({"blob_name": base_name, "import_record": import_id, "import_batch_ids": batch_ids},
                       separators=(",", ":"))
@@ -61,6 +61,11 @@ def commit(spark: SparkSession, root: str, container: str, source: str, date_bas
                  stop_date=stop, base_name=base_name, import_id=import_id, batch_ids=list(batch_ids),
                  complete=bool(complete), request_id=request_id, n_parts=int(n_parts), n_lines=int(n_lines),
                  committed_at=dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    known = read_ledger(spark, root).where(
+        F.col("complete") & (F.col("container") == container) & (F.col("path") == path)
+        & F.col("request_id").eqNullSafe(F.lit(request_id).cast("bigint")))
+    if complete and not known.isEmpty():
+        return entry
     spark.createDataFrame([entry], LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(ledger_path(root))
     return entry
 

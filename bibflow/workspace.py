@@ -8,6 +8,7 @@ so a test run never writes into a machine-local folder on a cluster.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -31,3 +32,8 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, kind: str) -> str:
     """A folder no other run uses, under the shared root."""
     return f"{shared_root(spark)}/{kind}/{uuid.uuid4().hex}"
+
+
+def state_folder(spark: SparkSession, kind: str, tables_dir: str) -> str:
+    """The folder under the shared root where a job on these tables keeps its state from call to call."""
+    return f"{shared_root(spark)}/{kind}/{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:32]}"

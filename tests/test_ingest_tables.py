@@ -21,7 +21,7 @@ def test_ingest_writes_each_convertible_record_once(spark, sf001):
     assert len(got) == expected > 0
     assert [r.arrival_no for r in got] == sorted(r.arrival_no for r in got)
     assert [(r.part_no, r.line_no) for r in got] == [(i // 7 + 1, i % 7 + 1) for i in range(len(got))]
-    files = sorted(glob.glob(f"{root}/exports/created/request_1/*.jsonl"))
+    files = sorted(glob.glob(f"{root}/exports/created/request_1_*/*.jsonl"))
     assert len(files) == (len(got) + 6) // 7
     written = [json.loads(x) for f in files for x in open(f, encoding="utf-8").read().splitlines()]
     assert written == [json.loads(r.line) for r in got]

@@ -10,6 +10,9 @@ import pytest
 
 from bibflow.jobs import runs, storage, streams
 from bibflow.jobs.pages import parse_page_works
+from bibflow.plans.ledger import read_ledger
+from bibflow.streaming.refresh_stream import OUTPUT_SCHEMA, process_batch, read_output
+from bibflow.workspace import new_run_folder, state_folder
 from tests.tables import page_body, work, write_tables
 
 TODAY = dt.date(2025, 6, 18)
@@ -104,12 +107,23 @@ def test_refresh_commits_once(spark):
     assert len(first) == 1 and first[0]["n_lines"] == 5 and first[0]["complete"] is True
     again = collect(runs.refresh(spark, d, 1, root=root))
     assert again == first
-    from bibflow.plans.ledger import read_ledger
     assert read_ledger(spark, root).count() == 1
     parts = glob.glob(f"{root}/*/exports/created/*/*.jsonl")
     assert len(parts) == 1
 
 
+def test_refresh_keeps_its_ledger_without_a_root(spark):
+    d = write_tables(spark, work_pages=_pages([_page_work(1)]), refresh_requests=_requests([{"request_id": 1}]))
+    first = collect(runs.refresh(spark, d, 1))
+    assert len(first) == 1 and collect(runs.refresh(spark, d, 1)) == first
+    assert read_ledger(spark, state_folder(spark, "refresh", d)).count() == 1
+
+
+def test_refresh_leaves_a_window_without_pages_open(spark):
+    d = write_tables(spark, work_pages=_pages([_page_work(1)], 2), refresh_requests=_requests([{"request_id": 1}]))
+    assert runs.refresh(spark, d, 1).count() == 0
+
+
 def test_refresh_fails_on_fatal_record(spark):
     bad = {"id": "W9", "created_date": "2025-06-17", "ids": {"catalog": "invalid_id"}}
     d = write_tables(spark, work_pages=_pages([_page_work(1), bad]), refresh_requests=_requests([{"request_id": 1}]))
@@ -144,6 +158,18 @@ def test_stream_restart_adds_no_duplicates(spark):
     assert expected == 3
 
 
+def test_stream_replays_a_batch_whole_or_not_at_all(spark):
+    d = write_tables(spark, work_pages=_pages([_page_work(i) for i in range(3)]))
+    out = new_run_folder(spark, "test")
+    pages = spark.read.parquet(f"{d}/work_pages.parquet")
+    # What an attempt left behind that crashed before its commit.
+    rows = spark.createDataFrame([(1, day(17), 1, 0, "ok", "{}")], OUTPUT_SCHEMA)
+    rows.write.parquet(f"{out}/lines/attempt=batch-0-crashed")
+    for _ in range(2):
+        process_batch(pages, 0, out, None)
+        assert sorted(r.position for r in read_output(spark, out).collect()) == [0, 1, 2]
+
+
 def test_manifest_and_commit(spark):
     stem = "catalog_refresh_from_date_2025-06-10_to_2025-06-11_refreshed_on_2025-06-12"
     stored = files([f"exports/created/{stem}_part_001.jsonl", f"exports/created/{stem}_part_002.jsonl",
@@ -158,6 +184,7 @@ def test_manifest_and_commit(spark):
     root = tempfile.mkdtemp(prefix="bibflow-commit-")
     for _ in range(2):
         out = collect(runs.commit_run(spark, d, "c1", "catalog", "2025-06-12", "2025-06-12", root=root), "path")
+    assert read_ledger(spark, root).count() == 1
     assert [(r["path"], r["is_new"]) for r in out] == [
         (marker("catalog", "2025-06-10", "2025-06-11"), False), (marker("catalog", "2025-06-12", "2025-06-12"), True)]
     with pytest.raises(ValueError):
