@@ -1,8 +1,7 @@
 """Jobs over landed result pages: unpacking, quarantine, audits and typed works.
 
-Identical page rows are counted once: every job starts from the pages table
-de-duplicated on its page key, the one shuffle of the page bodies. Audits
-then work on page-level rows (counts, not bodies).
+Identical page rows are counted once. Audits parse each page where it is read
+and shuffle only page-level rows (counts, not bodies).
 """
 
 from __future__ import annotations
@@ -48,14 +47,17 @@ def parse_page_works(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_summary(pages: DataFrame) -> DataFrame:
     """One row per distinct page: its readability, count and number of results."""
-    env = pg.landed(pages)
+    # Repeated pages are removed after parsing, so that only small rows are shuffled; a hash stands for the body.
+    env = pages if "reason" in pages.columns else pg.with_envelope(pages)
     readable = F.col("reason").isNull()
-    return env.select(
+    rows = env.select(
         "request_id", "date_basis", "slice_date", "page_no", "cursor", "reason", "next_cursor",
+        "fetched_at", F.xxhash64("body").alias("_body_hash"),
         F.when(readable, F.col("expected")).alias("expected"),
         F.when(readable, F.size("results")).cast("long").alias("n_readable"),
         F.when(F.col("results").isNotNull(), F.size("results")).alias("n_results"),
         readable.alias("readable"))
+    return rows.distinct().drop("fetched_at", "_body_hash")
 
 
 def _slices(pages: DataFrame) -> DataFrame:
