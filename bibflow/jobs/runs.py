@@ -77,7 +77,13 @@ def write_jsonl_parts(spark: SparkSession, tables_dir: str, start: str | None =
 
 def build_import_manifest(spark: SparkSession, tables_dir: str, container: str | None = None,
                           stem: str | None = None, import_source: str | None = None) -> DataFrame:
-    """One import per stored export run (or the chosen one), one batch per part."""
+    """One import per stored export run (or the chosen one), one batch per part.
+
+    A chosen run is registered under the `catalog` profile unless `import_source` names another; without a choice, each
+    run takes the profile that its name tells.
+    """
+    if stem is not None and import_source is None:
+        import_source = "catalog"
     return build_manifest(read_table(spark, tables_dir, "stored_files"), read_table(spark, tables_dir, "export_lines"),
                           read_table(spark, tables_dir, "import_profiles"), container, stem, import_source)
 

@@ -170,6 +170,15 @@ def test_stream_replays_a_batch_whole_or_not_at_all(spark):
         assert sorted(r.position for r in read_output(spark, out).collect()) == [0, 1, 2]
 
 
+def test_a_chosen_run_is_imported_as_catalog_by_default(spark):
+    stem = "solr_mirror_refresh_from_date_2025-06-10_to_2025-06-11_refreshed_on_2025-06-12"
+    d = write_tables(spark, stored_files=files([f"exports/{stem}_part_001.jsonl"]))
+    [chosen] = collect(runs.build_import_manifest(spark, d, "c1", stem))
+    [solr] = collect(runs.build_import_manifest(spark, d, "c1", stem, "solr"))
+    [named] = collect(runs.build_import_manifest(spark, d))
+    assert chosen["processor_version"] == "catalog_v1" != solr["processor_version"] == named["processor_version"]
+
+
 def test_manifest_and_commit(spark):
     stem = "catalog_refresh_from_date_2025-06-10_to_2025-06-11_refreshed_on_2025-06-12"
     stored = files([f"exports/created/{stem}_part_001.jsonl", f"exports/created/{stem}_part_002.jsonl",
