@@ -30,8 +30,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, the one with the smallest id."""
-    return docs.join(near_copies(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group of near copies, the one with the smallest id.
+
+    Of repeated rows one stays. Rows that share an id but not a text stay or go together. A document without an id comes
+    after all others, so that it stays only where no document with an id is its near copy.
+    """
+    last = F.lit(1 << 62) + F.pmod(F.xxhash64("text"), F.lit(1 << 62))
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce("doc_id", last).alias("id"), "text")
+    kept = near_copies(rows.select("id", "text"), "id").where("kept").groupBy("id").count()
+    # Only rows whose id repeats are compared with each other, so that the other texts aren't shuffled for it.
+    single = rows.join(kept.where("count = 1"), "id", "left_semi")
+    repeated = rows.join(kept.where("count > 1"), "id", "left_semi").dropDuplicates(["id", "text"])
+    return single.union(repeated).select("row.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

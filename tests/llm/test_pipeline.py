@@ -22,3 +22,14 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     assert kept[9].text.startswith("note password=[secret] ")
     result = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sorted(r.doc_id for r in result) == sorted(kept) and all(r.n_tokens > 0 for r in result)
+
+
+def test_one_document_of_each_group_stays(spark):
+    words = [f"{a}{b}" for a in "bcdfghjklm" for b in ("an", "er", "it", "ol", "um")]
+    copied, other, third = " ".join(words), " ".join(words[::-1]), " ".join(words[::2] + words[1::2])
+    rows = [(3, copied), (3, copied), (7, copied + " end"), (None, copied), (None, other), (None, other), (5, None), (6, None), (8, ""), (9, third), (9, third)]
+    docs = spark.createDataFrame([(i, t, {"id": "mine"}) for i, t in rows], "doc_id bigint, text string, id map<string,string>")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted(((r.doc_id, r.text) for r in kept), key=str) == sorted([(3, copied), (None, other), (5, None), (6, None), (8, ""), (9, third)], key=str)
+    assert all(r.id == {"id": "mine"} for r in kept)
+    assert corpus_pipeline.drop_near_copies(spark, docs.limit(0), "").count() == 0
