@@ -6,7 +6,7 @@ and shuffle only page-level rows (counts, not bodies).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bibflow.functions.dates import conversion_date, updated_at
@@ -15,7 +15,7 @@ from bibflow.functions.text import is_work_id, strip_url
 from bibflow.operators.chains import chain_positions
 from bibflow.sources import pages as pg
 from bibflow.sources.tables import read_table
-from bibflow.workspace import new_run_folder, shared_root
+from bibflow.workspace import new_run_folder, remove_folder, shared_root
 
 
 def landed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,18 +247,19 @@ def merge_candidates(works: DataFrame, page_works: DataFrame) -> DataFrame:
     return snap.unionByName(page).withColumn("updated_at", updated_at(F.col("updated_date")))
 
 
-def merged_snapshot(candidates: DataFrame) -> DataFrame:
-    """The latest candidate of each work id, whole.
+#: What decides between candidates of one work and time: a page before the snapshot, then the later arrival.
+ARRIVAL = ["from_page", "seq", "request_id", "slice_date", "page_no", "position"]
 
-    The greatest updated_at wins; ties go to a page over the snapshot, then to
-    the later arrival. max_by aggregates map-side, so a work id that arrives
-    very often does not pile up in one task.
+
+def write_candidates(spark: SparkSession, tables_dir: str, path: str, **more: Column) -> DataFrame:
+    """Write all snapshot and page records once and read them back, each numbered as `candidate`, with the `more` columns.
+
+    The number stands for the record, so that choosing among candidates moves no whole records.
     """
-    rank = F.struct(F.col("updated_at").isNotNull(), F.col("updated_at"), (F.col("origin") == "page"),
-                    F.col("seq"), F.col("request_id"), F.col("slice_date"), F.col("page_no"), F.col("position"))
-    cols = [c for c in candidates.columns if c != "work_id"]
-    return (candidates.filter(F.col("work_id").isNotNull()).groupBy("work_id")
-            .agg(F.max_by(F.struct(*cols), rank).alias("_w")).select("work_id", "_w.*"))
+    page_works = pg.parse_page_works(pg.unpack_pages(landed_pages(spark, tables_dir)))
+    candidates = merge_candidates(read_table(spark, tables_dir, "works"), page_works)
+    candidates.withColumns({**more, "candidate": F.monotonically_increasing_id()}).write.parquet(path)
+    return spark.read.parquet(path).withColumn("from_page", F.col("origin") == "page")
 
 
 MERGE_KEYS = ["work_id", "origin", "seq", "request_id", "slice_date", "page_no", "position", "updated_at"]
@@ -273,9 +274,11 @@ def merge_work_updates(spark: SparkSession, tables_dir: str, root: str | None =
     """
     shared_root(spark)
     root = root.rstrip("/") if root else new_run_folder(spark, "snapshot")
-    works = read_table(spark, tables_dir, "works")
-    page_works = pg.parse_page_works(pg.unpack_pages(landed_pages(spark, tables_dir)))
-    candidates = merge_candidates(works, page_works)
-    candidates.filter(F.col("work_id").isNull()).write.parquet(f"{root}/without_work_id")
-    merged_snapshot(candidates).write.parquet(f"{root}/merged")
+    candidates = write_candidates(spark, tables_dir, f"{root}/candidates")
+    # The greatest updated_at wins; null is less than any time.
+    latest = candidates.where("work_id IS NOT NULL").groupBy("work_id").agg(F.max(F.struct("updated_at", *ARRIVAL, "candidate")).alias("_w"))
+    records = candidates.drop("from_page")
+    records.where("work_id IS NULL").drop("candidate").write.parquet(f"{root}/without_work_id")
+    records.join(latest.select("_w.candidate"), "candidate", "left_semi").drop("candidate").write.parquet(f"{root}/merged")
+    remove_folder(spark, f"{root}/candidates")
     return spark.read.parquet(f"{root}/merged").select(*MERGE_KEYS)

@@ -37,3 +37,9 @@ def new_run_folder(spark: SparkSession, kind: str) -> str:
 def state_folder(spark: SparkSession, kind: str, tables_dir: str) -> str:
     """The folder under the shared root where a job on these tables keeps its state from call to call."""
     return f"{shared_root(spark)}/{kind}/{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:32]}"
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job has written in this run and no longer needs."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
