@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from bibflow.functions.dates import conversion_date, updated_at
 from bibflow.functions.json import json_kind_of
 from bibflow.functions.text import is_work_id, strip_url
+from bibflow.operators.bind import bind_once
 from bibflow.operators.chains import chain_positions
 from bibflow.sources import pages as pg
 from bibflow.sources.tables import read_table
@@ -164,17 +165,18 @@ REQUIRED_FIELDS = ("id", "created_date")
 def violations(unpacked: DataFrame) -> DataFrame:
     """One row per schema violation of each unpacked work.
 
-    A work's members are exploded into (field, value) rows, so each check is
-    a small expression on one member; only the two required fields need a
-    per-work presence check.
+    A work's members are exploded into (field, value) rows, those that it must have but lacks among them, so each check
+    is a small expression on one member.
     """
     keys = ["request_id", "slice_date", "page_no", "position"]
-    df = unpacked.select(*keys, F.try_parse_json("work").alias("_v"))
-    # Outer explode: a plain one would push an inferred non-empty filter below
-    # the parse and parse every record twice.
-    members = (df.select(*keys, F.explode_outer(F.try_variant_get("_v", "$", "map<string,variant>"))
-                         .alias("field", "_value"))
-               .filter(F.col("field").isin(*REQUIRED_FIELDS, *DECLARED_FIELDS)))
+    df = bind_once(unpacked.select(*keys, "work"), _m=F.try_variant_get(F.try_parse_json("work"), "$", "map<string,variant>"))
+    none = F.lit(None).cast("variant").alias("value")
+    lacking = F.array_compact(F.array(*[
+        F.when(~F.coalesce(F.map_contains_key("_m", name), F.lit(False)), F.struct(F.lit(name).alias("key"), none))
+        for name in REQUIRED_FIELDS]))
+    entries = F.concat(F.coalesce(F.map_entries("_m"), F.array().cast("array<struct<key:string,value:variant>>")), lacking)
+    # Outer form: a plain one would push an inferred non-empty filter below the parse and parse every record twice.
+    members = df.select(*keys, F.inline_outer(entries).alias("field", "_value")).filter(F.col("field").isin(*REQUIRED_FIELDS, *DECLARED_FIELDS))
     kind = json_kind_of(F.col("_value"))
     text = F.when(kind == "string", F.variant_get(F.col("_value"), "$", "string"))
     field = F.col("field")
@@ -189,14 +191,9 @@ def violations(unpacked: DataFrame) -> DataFrame:
         .when(field.isin(*OBJECT_FIELDS), kind == "object")
         .otherwise(kind == "array")
     )
-    problem = (F.when(kind == "null", F.when(field.isin(*REQUIRED_FIELDS), F.lit("missing")))
+    problem = (F.when(kind.isin("null", "missing"), F.when(field.isin(*REQUIRED_FIELDS), F.lit("missing")))
                .when(~F.coalesce(ok, F.lit(False)), F.lit("wrong_type")))
-    present = members.select(*keys, "field", problem.alias("problem")).filter(F.col("problem").isNotNull())
-    absent = df.select(*keys, F.inline_outer(F.array_compact(F.array(*[
-        F.when(F.variant_get("_v", f"$.{name}", "variant").isNull(),
-               F.struct(F.lit(name).alias("field"), F.lit("missing").alias("problem")))
-        for name in REQUIRED_FIELDS])))).filter(F.col("field").isNotNull())
-    return present.unionByName(absent)
+    return members.select(*keys, "field", problem.alias("problem")).filter(F.col("problem").isNotNull())
 
 
 def validate_works(spark: SparkSession, tables_dir: str) -> DataFrame:
