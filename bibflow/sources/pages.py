@@ -91,12 +91,15 @@ def landed(pages: DataFrame) -> DataFrame:
 
 
 def quarantine_bad_pages(pages: DataFrame) -> DataFrame:
-    """Distinct landed pages whose body is not a readable result page, with the reason."""
-    return (landed(pages)
-            .filter(F.col("reason").isNotNull())
-            .select("request_id", "slice_date", "page_no",
-                    F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"),
-                    "reason", F.length("body").alias("body_length")))
+    """Distinct landed pages whose body is not a readable result page, with the reason.
+
+    Repeated pages are removed after parsing: a hash stands for the body, so that no body is shuffled.
+    """
+    env = pages if "reason" in pages.columns else with_envelope(pages)
+    bad = env.filter(F.col("reason").isNotNull()).select(
+        *PAGE_KEY, "date_basis", "cursor", F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"), "reason",
+        F.length("body").alias("body_length"), F.xxhash64("body").alias("_body_hash"))
+    return bad.distinct().select(*PAGE_KEY, "fetched_at", "reason", "body_length")
 
 
 def unpack_pages(pages: DataFrame) -> DataFrame:
