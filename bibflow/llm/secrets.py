@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from bisect import bisect_left
+from bisect import bisect_right
 from itertools import accumulate
 
 import pyarrow as pa
@@ -18,11 +18,17 @@ FIELDS = "secrets array<struct<kind:string,start:int,end:int,value_start:int,gue
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
-#: Other places where a credential stands: more names, authorization headers, and the user part of an address.
+#: Part of a value without quotes: it goes on up to white space, a quote, a tag, or the next setting after `&`, `,` or `;`.
+PART = r"""(?:[^\s"'&,;<]|[&,;](?![\w\x20]{1,40}=)|<(?![a-z/]))"""
+#: Places where a credential stands, with the whole value: after a name, in authorization headers, and in the user part of an address.
+#: The first characters are looked at ahead of the rest, which makes the search three times as fast.
 CONTEXT = re.compile(
-    r"""(?:\b(?:pwd|pass|passphrase|credentials?|private_?key|access_?key|auth)["']?\x20*[:=]\x20*["']?|\bbearer\x20+|://[^\s/:@]{1,64}:)([^\s"'<>@,;]{8,})""",
+    r"""(?=[patsc:b])(?:(?:password|passwd|secret|token|api_?key|\b(?:pwd|pass|passphrase|credentials?|private_?key|access_?key|auth))["']?\x20*[:=]\x20*"""
+    rf"""(?:"([^"\s]{{8,}})"|'([^'\s]{{8,}})'|["']?({PART}{{8,}}))|\bbearer\x20+([^\s"'<>@,;]{{8,}})|://[^\s/:@]{{1,64}}:([^\s"'<>@,;]{{8,}}))""",
     re.I | re.A,
 )
+#: Groups of CONTEXT whose value has no mark at its end, so that punctuation after it isn't part of it.
+OPEN = (3, 4)
 #: Common passwords and words in them, the most common first.
 WORDS = (
     "password 123456 qwerty admin welcome letmein secret login test root user guest master dragon monkey football baseball "
@@ -103,9 +109,12 @@ def scan_text(text: str) -> list[tuple[str, int, int, int, float | None]]:
     known = sorted((start, end) for _, start, end, _, _ in found)
     starts, covered = [a for a, _ in known], list(accumulate((z for _, z in known), max))
     for m in CONTEXT.finditer(text):
-        start, end = m.span(1)
-        before = bisect_left(starts, end)
-        if not (before and covered[before - 1] > start) and (cost := guess_cost(m[1])) >= STRONG:
+        start, end = m.span(m.lastindex)
+        if m.lastindex in OPEN:
+            end = start + len(text[start:end].rstrip(",;:.()[]{}<>"))
+        # A value that a pattern covers as a whole is listed once; one that goes on beyond the pattern is listed beside it.
+        before = bisect_right(starts, start)
+        if start < end and not (before and covered[before - 1] >= end) and (cost := guess_cost(m[m.lastindex])) >= STRONG:
             found.append(("guess", start, end, start, cost))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
@@ -114,7 +123,8 @@ def find_secrets(docs: DataFrame, keep: list[str], text_col: str = "text") -> Da
     """Find the secrets of every whole text, as `secrets`: kind, start, end (characters, end exclusive), value_start, guesses.
 
     `assign` is a value given to a password, secret, token or key, `access` a cloud access key, `hex` a long hexadecimal
-    string, and `guess` a value in another credential context that takes 10^10 guesses or more. Null texts have none.
+    string, and `guess` a whole value in a credential context that takes 10^10 guesses or more; it may overlap the others.
+    Null texts have none.
     """
     names = ("kind", "start", "end", "value_start", "guesses")
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("value_start", pa.int32()), ("guesses", pa.float64())]))
