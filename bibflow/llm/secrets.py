@@ -20,10 +20,12 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 #: Part of a value without quotes: it goes on up to white space, a quote, a tag, or the next setting after `&`, `,` or `;`.
 PART = r"""(?:[^\s"'&,;<]|[&,;](?![\w\x20]{1,40}=)|<(?![a-z/]))"""
-#: Places where a credential stands, with the whole value: after a name, in authorization headers, and in the user part of an address.
+#: `pass` at the end of a longer name, but not of a common word such as compass or bypass.
+PASS = r"(?<!com)(?<!by)(?<!sur)(?<!tres)(?<!over)(?<!under)pass"
+#: Places where a credential stands, with the whole value: after a name (which may have a prefix), in authorization headers, and in the user part of an address.
 #: The first characters are looked at ahead of the rest, which makes the search three times as fast.
 CONTEXT = re.compile(
-    r"""(?=[patsc:b])(?:(?:password|passwd|secret|token|api_?key|\b(?:pwd|pass|passphrase|credentials?|private_?key|access_?key|auth))["']?\x20*[:=]\x20*"""
+    rf"""(?=[patsc:b])(?:(?:password|passwd|passphrase|{PASS}|pwd|secret|token|credentials?|auth|(?:api|private|access|secret)[_-]?key)["']?\x20*[:=]\x20*"""
     rf"""(?:"([^"\s]{{8,}})"|'([^'\s]{{8,}})'|["']?({PART}{{8,}}))|\bbearer\x20+([^\s"'<>@,;]{{8,}})|://[^\s/:@]{{1,64}}:([^\s"'<>@,;]{{8,}}))""",
     re.I | re.A,
 )
