@@ -42,7 +42,8 @@ KEYBOARD = ("`1234567890-=", "qwertyuiop[]\\", "asdfghjkl;'", "zxcvbnm,./")
 LOOKALIKES = str.maketrans("4@83!10$57", "aabeiiosst")
 #: What one segment costs beyond its own guesses, in powers of ten: the guesser has to try how to cut the value.
 CUT = 0.3
-STRONG = 10.0
+#: From this cost on a value is taken for a secret. Eight random characters cost 8.3, or a little less where some of them form a piece by chance.
+STRONG = 6.5
 
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/._]?(?:0[1-9]|1[0-2])[-/._]?(?:0[1-9]|[12]\d|3[01]))?|(?:0[1-9]|[12]\d|3[01])[-/._]?(?:0[1-9]|1[0-2])[-/._]?(?:19|20)\d\d")
 _REPEAT = re.compile(r"(.{1,8}?)\1+")
@@ -116,7 +117,7 @@ def scan_text(text: str) -> list[tuple[str, int, int, int, float | None]]:
             end = start + len(text[start:end].rstrip(",;:.()[]{}<>"))
         # A value that a pattern covers as a whole is listed once; one that goes on beyond the pattern is listed beside it.
         before = bisect_right(starts, start)
-        if start < end and not (before and covered[before - 1] >= end) and (cost := guess_cost(m[m.lastindex])) >= STRONG:
+        if start < end and not (before and covered[before - 1] >= end) and (cost := guess_cost(text[start:end])) >= STRONG:
             found.append(("guess", start, end, start, cost))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
@@ -125,7 +126,7 @@ def find_secrets(docs: DataFrame, keep: list[str], text_col: str = "text") -> Da
     """Find the secrets of every whole text, as `secrets`: kind, start, end (characters, end exclusive), value_start, guesses.
 
     `assign` is a value given to a password, secret, token or key, `access` a cloud access key, `hex` a long hexadecimal
-    string, and `guess` a whole value in a credential context that takes 10^10 guesses or more; it may overlap the others.
+    string, and `guess` a whole value in a credential context that takes 10^6.5 guesses or more; it may overlap the others.
     Null texts have none.
     """
     names = ("kind", "start", "end", "value_start", "guesses")
