@@ -5,11 +5,14 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_right
-from itertools import accumulate
+from collections import Counter
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from bibflow.llm.grams import pieces
 from bibflow.llm.texts import add_columns
 
 #: Kinds in the order in which spans that start together are listed.
@@ -26,7 +29,9 @@ PASS = r"(?<!com)(?<!by)(?<!sur)(?<!tres)(?<!over)(?<!under)pass"
 #: The first characters are looked at ahead of the rest, which makes the search three times as fast.
 CONTEXT = re.compile(
     rf"""(?=[patsc:b])(?:(?:password|passwd|passphrase|{PASS}|pwd|secret|token|credentials?|auth|(?:api|private|access|secret)[_-]?key)["']?\x20*[:=]\x20*"""
-    rf"""(?:"([^"\s]{{8,}})"|'([^'\s]{{8,}})'|["']?({PART}{{8,}}))|\bbearer\x20+([^\s"'<>@,;]{{8,}})|://[^\s/:@]{{1,64}}:([^\s"'<>@,;]{{8,}}))""",
+    rf"""(?:"([^"\s]{{8,}})"|'([^'\s]{{8,}})'|["']?({PART}{{8,}}))|\bbearer\x20+([^\s"'<>@,;]{{8,}})"""
+    # What follows a colon in an address is a port, or a password with an @ after it; it may hold a slash that should have been escaped.
+    rf"""|://[^\s/:@]*:(?!\d{{1,5}}[/?\#])(?:([^\s/?\#"'<>]{{8,}})|([^\s"'<>@,;]{{8,200}}))@)""",
     re.I | re.A,
 )
 #: Groups of CONTEXT whose value has no mark at its end, so that punctuation after it isn't part of it.
@@ -36,7 +41,9 @@ WORDS = (
     "password 123456 qwerty admin welcome letmein secret login test root user guest master dragon monkey football baseball "
     "sunshine princess shadow iloveyou trustno hello summer winter spring autumn monday friday money love pass default change "
     "changeme example token server system database company office computer internet google apple android windows linux "
-    "january february march april may june july august september october november december your here key none null true false"
+    "january february march april may june july august september october november december your here key none null true false "
+    "bearer bond bonds share shares stock security securities instrument instruments certificate certificates cheque cheques document "
+    "documents tokens credentials authentication authorization authorized required"
 ).split()
 KEYBOARD = ("`1234567890-=", "qwertyuiop[]\\", "asdfghjkl;'", "zxcvbnm,./")
 LOOKALIKES = str.maketrans("4@83!10$57", "aabeiiosst")
@@ -45,6 +52,11 @@ CUT = 0.3
 #: From this cost on a value is taken for a secret. Eight random characters cost 8.3, or a little less where some of them form a piece by chance.
 STRONG = 6.5
 
+#: A word of running text: after another word, not after a name with a colon or an equals sign, where a credential could stand.
+PLAIN = re.compile(r"""(?<=[^\s:="'/]\x20)(?<!bearer\x20)[^\W\d_]{4,32}\b""")
+#: So many of a corpus's words are known at most. Those that fall below one in so many characters are too rare to be among them.
+MOST_WORDS, RARE = 50_000, 10_000_000
+
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/._]?(?:0[1-9]|1[0-2])[-/._]?(?:0[1-9]|[12]\d|3[01]))?|(?:0[1-9]|[12]\d|3[01])[-/._]?(?:0[1-9]|1[0-2])[-/._]?(?:19|20)\d\d")
 _REPEAT = re.compile(r"(.{1,8}?)\1+")
 
@@ -104,9 +116,28 @@ def guess_cost(value: str, words: dict[str, int] | None = None) -> float:
 _RANKS = {word: rank for rank, word in enumerate(WORDS, 1)}
 
 
-def scan_text(text: str) -> list[tuple[str, int, int, int, float | None]]:
+def common_words(docs: DataFrame, text_col: str = "text") -> dict[str, int]:
+    """The ranks of the words that a guesser would try: common passwords, then the words of the corpus, the most common first.
+
+    They keep plain words cheap in whatever languages the texts are. A word counts from its second use in running text on.
+    """
+
+    def count(batches):
+        for batch in batches:
+            for piece in pieces(batch, text_col):
+                found = Counter(chain.from_iterable(PLAIN.findall(text.lower()) for text in piece[text_col].to_pylist() if text))
+                yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], names=["word", "n"])
+
+    texts = docs.select(text_col)
+    least = max(2, (texts.agg(F.sum(F.length(text_col))).first()[0] or 0) // RARE)
+    counted = texts.mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    known = counted.orderBy(F.desc("n"), "word").limit(MOST_WORDS).collect()
+    return {word: rank for rank, word in enumerate(dict.fromkeys([*WORDS, *(r.word for r in known)]), 1)}
+
+
+def scan_text(text: str, words: dict[str, int] | None = None) -> list[tuple[str, int, int, int, float | None]]:
     """The secrets of a text: kind, start, end, where the value itself starts, and the value's guess cost where it was taken."""
-    found = [("assign", m.start(), m.end(), m.start(2), guess_cost(m[2])) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+    found = [("assign", m.start(), m.end(), m.start(2), guess_cost(m[2], words)) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [("access", m.start(), m.end(), m.start(), None) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [("hex", m.start(), m.end(), m.start(), None) for m in HEX.finditer(text)]
     known = sorted((start, end) for _, start, end, _, _ in found)
@@ -117,7 +148,7 @@ def scan_text(text: str) -> list[tuple[str, int, int, int, float | None]]:
             end = start + len(text[start:end].rstrip(",;:.()[]{}<>"))
         # A value that a pattern covers as a whole is listed once; one that goes on beyond the pattern is listed beside it.
         before = bisect_right(starts, start)
-        if start < end and not (before and covered[before - 1] >= end) and (cost := guess_cost(text[start:end])) >= STRONG:
+        if start < end and not (before and covered[before - 1] >= end) and (cost := guess_cost(text[start:end], words)) >= STRONG:
             found.append(("guess", start, end, start, cost))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
@@ -132,8 +163,10 @@ def find_secrets(docs: DataFrame, keep: list[str], text_col: str = "text") -> Da
     names = ("kind", "start", "end", "value_start", "guesses")
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("value_start", pa.int32()), ("guesses", pa.float64())]))
 
+    words = docs.sparkSession.sparkContext.broadcast(common_words(docs, text_col))
+
     def find(piece: pa.RecordBatch) -> list[pa.Array]:
-        return [pa.array([[dict(zip(names, s)) for s in scan_text(text or "")] for text in piece[text_col].to_pylist()], kind)]
+        return [pa.array([[dict(zip(names, s)) for s in scan_text(text or "", words.value)] for text in piece[text_col].to_pylist()], kind)]
 
     return add_columns(docs, find, FIELDS, keep, text_col)
 
@@ -141,11 +174,13 @@ def find_secrets(docs: DataFrame, keep: list[str], text_col: str = "text") -> Da
 def redact_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[secret]") -> DataFrame:
     """The same rows with the value of every secret replaced by `mark`; texts without secrets, and null ones, stay as they are."""
 
+    words = docs.sparkSession.sparkContext.broadcast(common_words(docs, text_col))
+
     def redact(piece: pa.RecordBatch) -> list[pa.Array]:
         texts = []
         for text in piece[text_col].to_pylist():
             parts, at = [], 0
-            for _, _, end, value, _ in sorted(scan_text(text or ""), key=lambda s: s[3]):
+            for _, _, end, value, _ in sorted(scan_text(text or "", words.value), key=lambda s: s[3]):
                 if value >= at:
                     parts += [text[at:value], mark]
                 at = max(at, end)
