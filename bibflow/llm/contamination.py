@@ -108,7 +108,8 @@ def mark_benchmark_passages(
     Null and empty texts have no words; an item without words is never hit; one without an id hits but isn't listed.
 
     The benchmark is indexed in blocks of about `block_words` words, so that each broadcast index stays within tens of
-    megabytes whatever the benchmark's size; texts are read once for each block and the hits joined by `id_col`.
+    megabytes whatever the benchmark's size; texts are read once for each block. The hits are joined by
+    id and text, as they depend on the text alone: null ids and ids of several texts do no harm.
     """
     def hash_words(piece: pa.RecordBatch) -> list[pa.Array]:
         found = words(*text_bytes(piece["text"]), ALPHANUMERIC)
@@ -117,19 +118,25 @@ def mark_benchmark_passages(
     source = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text")).where("text is not null").distinct()
     hashed = add_columns(source, hash_words, "value binary, size bigint", ["item"])
     blocks = max(1, -(-(hashed.agg(F.sum("size")).first()[0] or 0) // block_words))
+    if blocks > 1:
+        # The hash comes first, as it always has the same length; the id spreads copies of a text over the join's tasks.
+        key = F.concat(F.sha2(F.coalesce(text_col, F.lit("")), 256), F.coalesce(F.col(id_col).cast("string"), F.lit("")))
+        docs, keep = docs.withColumn("_key", key), [*keep, "_key"]
     found = []
     for block in range(blocks):
         part = hashed.where(F.pmod(F.xxhash64("value"), F.lit(blocks)) == block)
         index = index_passages([(item, np.frombuffer(value, np.uint64)) for item, value in part.select("item", "value").collect()])
         shared = docs.sparkSession.sparkContext.broadcast(index)
         find = lambda piece, shared=shared: find_passages(piece[text_col], shared.value)
-        found.append(add_columns(docs, find, FIELDS, keep if not block else [id_col], text_col))
+        found.append(add_columns(docs, find, FIELDS, keep if not block else ["_key"], text_col))
     if blocks == 1:
         return found[0]
-    more = found[1].select(id_col, "hits", "items")
+    more = found[1]
     for part in found[2:]:
-        more = more.union(part.select(id_col, "hits", "items"))
-    more = more.where("size(hits) > 0").groupBy(id_col).agg(F.flatten(F.collect_list("hits")).alias("_hits"), F.flatten(F.collect_list("items")).alias("_items"))
+        more = more.union(part)
+    # Repeated rows have the same hits, so that a set holds at most one entry for each block.
+    more = more.where("size(hits) > 0").groupBy("_key").agg(F.collect_set(F.struct("hits", "items")).alias("_more"))
+    more = more.select("_key", F.flatten("_more.hits").alias("_hits"), F.flatten("_more.items").alias("_items"))
     merged = F.expr(
         """aggregate(array_sort(concat(hits, coalesce(_hits, array()))), cast(array() as array<struct<first:int,last:int>>),
         (runs, run) -> case when size(runs) > 0 and run.first <= runs[size(runs) - 1].last + 1
@@ -137,4 +144,4 @@ def mark_benchmark_passages(
           else concat(runs, array(run)) end)"""
     )
     items = F.array_sort(F.array_distinct(F.concat("items", F.coalesce("_items", F.array().cast("array<string>")))))
-    return found[0].join(more, id_col, "left").withColumns({"hits": merged, "items": items}).drop("_hits", "_items")
+    return found[0].join(more, "_key", "left").withColumns({"hits": merged, "items": items}).drop("_key", "_hits", "_items")
