@@ -100,12 +100,13 @@ def find_passages(column: pa.Array, index: list[Passages]) -> list[pa.Array]:
 
 def mark_benchmark_passages(
     docs: DataFrame, benchmark: DataFrame, keep: list[str], text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
-    id_col: str = "doc_id", block_words: int = BLOCK_WORDS,
+    id_col: str = "doc_id", block_words: int = BLOCK_WORDS, least_words: int = 1,
 ) -> DataFrame:
     """Find in each whole text the words inside any 10 consecutive words of a benchmark item (a shorter item as a whole).
 
     Adds `n_words`, `hits` (runs of hit words, first and last word from 0) and `items` (their ids as text, sorted).
     Null and empty texts have no words; an item without words is never hit; one without an id hits but isn't listed.
+    Items of fewer than `least_words` words are left out.
 
     The benchmark is indexed in blocks of about `block_words` words, so that each broadcast index stays within tens of
     megabytes whatever the benchmark's size; texts are read once for each block. The hits are joined by
@@ -116,7 +117,7 @@ def mark_benchmark_passages(
         return [pa.array([v.tobytes() for v in np.split(found.value, found.first[1:-1])], pa.binary()), pa.array(np.diff(found.first))]
 
     source = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text")).where("text is not null").distinct()
-    hashed = add_columns(source, hash_words, "value binary, size bigint", ["item"])
+    hashed = add_columns(source, hash_words, "value binary, size bigint", ["item"]).where(F.col("size") >= least_words)
     blocks = max(1, -(-(hashed.agg(F.sum("size")).first()[0] or 0) // block_words))
     if blocks > 1:
         # The hash comes first, as it always has the same length; the id spreads copies of a text over the join's tasks.

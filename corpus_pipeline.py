@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibflow.llm.contamination import mark_benchmark_passages
+from bibflow.llm.contamination import WINDOW_WORDS, mark_benchmark_passages
 from bibflow.llm.jobs import tokenizer_file
 from bibflow.llm.language import UNDETERMINED, fit_language_model, identify_language
 from bibflow.llm.near_copies import near_copies
@@ -45,8 +45,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that repeat a passage of the benchmark."""
-    marked = mark_benchmark_passages(_packed(docs), spark.read.parquet(f"{tables_dir}/benchmark.parquet"), ["row", "doc_id"])
+    """Drop documents that repeat a passage of the benchmark, a full window of words at least: shorter items may be common phrases."""
+    benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    marked = mark_benchmark_passages(_packed(docs), benchmark, ["row", "doc_id"], least_words=WINDOW_WORDS)
     return marked.where(F.size("hits") == 0).select("row.*")
 
 

@@ -33,3 +33,10 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(((r.doc_id, r.text) for r in kept), key=str) == sorted([(3, copied), (None, other), (5, None), (6, None), (8, ""), (9, third)], key=str)
     assert all(r.id == {"id": "mine"} for r in kept)
     assert corpus_pipeline.drop_near_copies(spark, docs.limit(0), "").count() == 0
+
+
+def test_short_benchmark_items_drop_nothing(spark, tmp_path):
+    passage = "one two three four five six seven eight nine ten"
+    spark.createDataFrame([(1, "the"), (2, passage)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "the clean text"), (2, f"the {passage}"), (3, "the " * 12)], "doc_id bigint, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_benchmark_passages(spark, docs, str(tmp_path)).collect()) == [1, 3]
