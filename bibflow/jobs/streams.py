@@ -9,11 +9,15 @@ from bibflow.streaming.refresh_stream import read_output, run_stream
 from bibflow.workspace import shared_root, state_folder
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
+def _single_file(spark: SparkSession, path: str) -> str | None:
+    """The time and size of a table that is a single file; None for a folder."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+    if not fs.exists(p):
+        return "none"
+    status = fs.getFileStatus(p)
+    return None if status.isDirectory() else f"{status.getModificationTime()}-{status.getLen()}"
 
 
 def refresh_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -27,10 +31,12 @@ def refresh_stream(spark: SparkSession, tables_dir: str, root: str | None = None
     root = root.rstrip("/") if root else state_folder(spark, "stream", tables_dir)
     version = profile(spark, tables_dir, "catalog")["processor_version"]
     table = f"{tables_dir.rstrip('/')}/work_pages.parquet"
-    if _is_dir(spark, table):
+    state = _single_file(spark, table)
+    if state is None:
         run_stream(spark, table, f"{root}/out", f"{root}/checkpoint", version)
     else:
-        # A single-file table: stream its folder, restricted to that file name.
-        run_stream(spark, tables_dir.rstrip("/"), f"{root}/out", f"{root}/checkpoint", version,
+        # A single-file table: stream its folder, restricted to that file name. A checkpoint knows files by path
+        # alone, so each state of the file gets its own; pages already processed are skipped by their keys.
+        run_stream(spark, tables_dir.rstrip("/"), f"{root}/out", f"{root}/checkpoints/{state}", version,
                    file_glob="work_pages.parquet")
     return read_output(spark, f"{root}/out")

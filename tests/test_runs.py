@@ -4,6 +4,7 @@ import datetime as dt
 import glob
 import json
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -158,6 +159,17 @@ def test_stream_restart_adds_no_duplicates(spark):
     assert expected == 3
 
 
+def test_stream_reads_a_replaced_single_file(spark, tmp_path):
+    first = _pages([_page_work(i) for i in range(3)])
+    shutil.copytree(f"{write_tables(spark)}/import_profiles.parquet", tmp_path / "tables/import_profiles.parquet")
+    counts = []
+    for pages in (first, first + _pages([_page_work(i) for i in range(3, 5)], request_id=2)):
+        d = write_tables(spark, work_pages=pages)
+        shutil.copyfile(glob.glob(f"{d}/work_pages.parquet/*.parquet")[0], tmp_path / "tables/work_pages.parquet")
+        counts += [streams.refresh_stream(spark, str(tmp_path / "tables"), root=str(tmp_path / "state")).count() for _ in range(2)]
+    assert counts == [3, 3, 5, 5]
+
+
 def test_stream_replays_a_batch_whole_or_not_at_all(spark):
     d = write_tables(spark, work_pages=_pages([_page_work(i) for i in range(3)]))
     out = new_run_folder(spark, "test")
