@@ -80,37 +80,35 @@ def pieces(batch: pa.RecordBatch, text: str = "text", most: int = PIECE_BYTES) -
 
 
 def words(data: np.ndarray, rows: np.ndarray, values: np.ndarray) -> Words:
-    """Find and hash every word; a word never crosses the border of two rows."""
-    starts, ends, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-    lo, n = 0, len(data)
-    while lo < n:
-        hi = size = min(n, lo + BLOCK_BYTES)
-        while hi < n:  # end the block behind a separator or a row
-            gap = np.flatnonzero(values[data[lo:hi]] == 0)
-            row = rows[np.searchsorted(rows, hi, "right") - 1]
-            cut = max(lo + int(gap[-1]) + 1 if len(gap) else lo, int(row))
-            if cut > lo:
-                hi = cut
-                break
-            hi = min(n, hi + size - lo)
-        value = values[data[lo:hi]]
-        inside = value != 0
-        border = rows[(rows > lo) & (rows < hi)] - lo
-        opens, closes = inside.copy(), inside.copy()
-        opens[1:] &= ~inside[:-1]
-        closes[:-1] &= ~inside[1:]
-        opens[border] = inside[border]
-        closes[border - 1] = inside[border - 1]
-        s, e = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-        up, down = _powers(max(BLOCK_BYTES, 1 << (hi - lo - 1).bit_length()))
-        total = np.zeros(hi - lo + 1, np.uint64)
-        np.cumsum(value * up[: hi - lo], out=total[1:])
+    """Find and hash every word; a word never crosses the border of two rows.
+
+    The bytes are taken in blocks of a fixed size. A word's hash is the difference of two running totals, so that it may
+    stretch over any number of blocks.
+    """
+    up, down = _powers(BLOCK_BYTES)
+    starts, ends, at_start, at_end = [], [], [], []
+    total, scale, unscale = np.zeros(1, np.uint64), np.ones(1, np.uint64), np.ones(1, np.uint64)
+    before, size = False, len(data)
+    for lo in range(0, size, BLOCK_BYTES):
+        value = values[data[lo : lo + BLOCK_BYTES + 1]]
+        inside = np.concatenate([[before], value != 0, [False]])[: min(BLOCK_BYTES, size - lo) + 2]
+        value = value[:BLOCK_BYTES]
+        # Place i stands between the bytes i - 1 and i of the block.
+        border = np.zeros(len(value) + 1, bool)
+        border[rows[np.searchsorted(rows, lo) : np.searchsorted(rows, lo + len(value), "right")] - lo] = True
+        s = np.flatnonzero((inside[1:] & (border | ~inside[:-1]))[:-1])
+        e = np.flatnonzero((inside[:-1] & (border | ~inside[1:]))[1:]) + 1
+        running = np.concatenate([total, total + scale * np.cumsum(value * up[: len(value)], dtype=np.uint64)])
         starts.append(s + lo)
         ends.append(e + lo)
-        hashes.append(mix((total[e] - total[s]) * down[s]))
-        lo = hi
-    start = np.concatenate(starts)
-    return Words(start, np.concatenate(ends), np.concatenate(hashes), np.searchsorted(start, rows))
+        at_start.append(np.stack([running[s], down[s] * unscale]))
+        at_end.append(running[e])
+        total, before = running[-1:], bool(value[-1])
+        scale, unscale = scale * up[-1:] * up[1], unscale * down[-1:] * down[1]
+    if not starts:
+        return Words(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(len(rows), np.int64))
+    start, (first, factor) = np.concatenate(starts), np.concatenate(at_start, axis=1)
+    return Words(start, np.concatenate(ends), mix((np.concatenate(at_end) - first) * factor), np.searchsorted(start, rows))
 
 
 def ngrams(value: np.ndarray, n: int) -> np.ndarray:

@@ -13,6 +13,8 @@ from bibflow.llm.near_copies import near_copies
 from bibflow.llm.neighbours import nearest_rows
 from bibflow.llm.perspectives import rotate_perspectives
 from bibflow.llm.quality import fit_quality_model, score_quality
+from bibflow.llm.quality_rules import judge_documents
+from bibflow.llm.resampling import resample_like
 from bibflow.llm.secrets import find_secrets
 from bibflow.llm.shards import place_rows
 from bibflow.llm.texts import in_fold
@@ -99,3 +101,14 @@ def count_document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: s
     """Count every document's bytes and tokens, and tell which exceed a context of 512 tokens."""
     counted = count_tokens(_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizer_dir), ["doc_id"])
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def draw_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw the tenth of the documents whose words are most like those of the benchmark, as a weighted sample."""
+    return resample_like(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), percent=10, longest=1)
+
+
+def apply_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count what marks bad texts in every document, and keep those that pass the rules and are like good documents."""
+    judged = judge_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "anomaly")
