@@ -12,6 +12,7 @@ from bibflow.llm.language import fit_language_model, identify_language
 from bibflow.llm.near_copies import near_copies
 from bibflow.llm.neighbours import nearest_rows
 from bibflow.llm.perspectives import rotate_perspectives
+from bibflow.llm.phrases import collocations
 from bibflow.llm.quality import fit_quality_model, score_quality
 from bibflow.llm.quality_rules import judge_documents
 from bibflow.llm.resampling import resample_like
@@ -108,6 +109,11 @@ def draw_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resample_like(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), percent=10, longest=1)
 
 
+def mine_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the 2,000 phrases of two and three words that hold together best in each language of the documents."""
+    return collocations(_table(spark, tables_dir, "documents"))
+
+
 def apply_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count what marks bad texts in every document, and keep those that pass the rules and are like good documents."""
     judged = judge_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))

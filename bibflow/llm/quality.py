@@ -114,14 +114,16 @@ def fit_quality_model(
     """Learn from about `rows_per_class` whole texts of each label, 1 (good) and 0, in one task.
 
     Rows without label or text teach nothing; the probability curve comes from margins of rows that a model of the other
-    folds gives, weighted by how often each label occurs in all of `labels`. Without both labels every text scores the share of good labels.
+    folds gives, weighted by how often each label occurs in all of `labels`. Without both labels, or
+    labelled texts, every text scores the share of good labels.
     """
     labelled = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("good")).where("good in (0, 1)").dropDuplicates(["id"])
     counts = dict(labelled.groupBy("good").count().collect())
     good, bad = counts.get(1, 0), counts.get(0, 0)
+    share = (good + 0.5) / (good + bad + 1)
+    untaught = QualityModel(np.zeros(SLOTS, np.float32), 1.0, float(np.log(share / (1 - share))))
     if not good or not bad:
-        share = (good + 0.5) / (good + bad + 1)
-        return QualityModel(np.zeros(SLOTS, np.float32), 1.0, float(np.log(share / (1 - share))))
+        return untaught
     sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
         F.broadcast(sample_per_class(labelled, "good", "id", rows_per_class)), "id"
     )
@@ -134,6 +136,8 @@ def fit_quality_model(
         return [pa.array(slots, pa.list_(pa.int32()))]
 
     def fit(batches):
+        if not (batches := [b for b in batches if b.num_rows]):
+            return
         table = pa.Table.from_batches(batches).sort_by("id")
         lists = table["slots"].combine_chunks()
         first, slot = np.asarray(lists.offsets), np.asarray(lists.values)
@@ -154,8 +158,8 @@ def fit_quality_model(
         yield pa.RecordBatch.from_pylist([{"weight": weight.astype(np.float32).tobytes(), "slope": slope, "offset": offset}])
 
     slots = add_columns(sample, indicate, "slots array<int>", ["id", "good"])
-    weight, slope, offset = slots.repartition(1).mapInArrow(fit, "weight binary, slope double, offset double").first()
-    return QualityModel(np.frombuffer(weight, np.float32), slope, offset)
+    fitted = slots.repartition(1).mapInArrow(fit, "weight binary, slope double, offset double").first()
+    return QualityModel(np.frombuffer(fitted["weight"], np.float32), fitted["slope"], fitted["offset"]) if fitted else untaught
 
 
 def score_quality(docs: DataFrame, model: QualityModel, keep: list[str], text_col: str = "text") -> DataFrame:
