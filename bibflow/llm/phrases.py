@@ -18,8 +18,8 @@ from bibflow.workspace import shared_root
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 NO_LANGUAGE = "und"
 #: How much text a task counts at a time, and how much the phrases of one prefix range come from.
-SHARD_BYTES, RANGE_BYTES = 1 << 24, 1 << 24
-SHARD_WORDS = 1 << 21
+SHARD_BYTES, RANGE_BYTES = 1 << 23, 1 << 22
+SHARD_WORDS = 1 << 20
 TOP_PARTS = 64
 
 _WORDS = byte_values(b" \t" + BREAKS)
