@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibflow.jobs.works import citation_edges
+from bibflow.operators.coupling import coupled_nodes
 from bibflow.workspace import shared_root
 
 DAMPING = 0.85
@@ -36,11 +37,22 @@ def rank_nodes(links: DataFrame, damping: float = DAMPING) -> DataFrame:
     return found.select("node", (F.coalesce("score", F.lit(1.0)) / F.lit(total)).alias("rank"), "n_links")
 
 
+def distinct_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The citation graph as distinct rows (a, b), a citing b, over all records of a work and without its citations of itself."""
+    return citation_edges(spark, tables_dir).select(F.col("citing_id").alias("a"), F.col("cited_id").alias("b")).where("a != b").distinct()
+
+
 def rank_cited_works(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank works by their standing in the citation graph, where a citation from a highly ranked work counts for more.
 
     Repeated citations count once and a work's citation of itself not at all; cited works needn't be in the catalogue.
     """
     shared_root(spark)
-    links = citation_edges(spark, tables_dir).select(F.col("citing_id").alias("a"), F.col("cited_id").alias("b")).where("a != b").distinct()
-    return rank_nodes(links).select(F.col("node").alias("work_id"), "rank", F.col("n_links").alias("n_citing"))
+    return rank_nodes(distinct_links(spark, tables_dir)).select(F.col("node").alias("work_id"), "rank", F.col("n_links").alias("n_citing"))
+
+
+def couple_works(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Find, for each work, the `k` works that cite most of the same literature, as related reading that no link records."""
+    shared_root(spark)
+    coupled = coupled_nodes(distinct_links(spark, tables_dir).checkpoint(), k)
+    return coupled.select(F.col("a").alias("work_id"), "position", F.col("b").alias("coupled_id"), "n_shared")
