@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibflow.jobs.works import citation_edges
+from bibflow.operators.components import strong_components
 from bibflow.operators.coupling import coupled_nodes
 from bibflow.workspace import shared_root
 
@@ -56,3 +57,11 @@ def couple_works(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame
     shared_root(spark)
     coupled = coupled_nodes(distinct_links(spark, tables_dir).checkpoint(), k)
     return coupled.select(F.col("a").alias("work_id"), "position", F.col("b").alias("coupled_id"), "n_shared")
+
+
+def find_citation_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find groups of works that cite each other in a circle, which points to wrong links or to versions of one work."""
+    shared_root(spark)
+    grouped = strong_components(distinct_links(spark, tables_dir))
+    sizes = grouped.groupBy("component").agg(F.count("*").alias("n_works"))
+    return grouped.join(sizes, "component").select(F.col("node").alias("work_id"), F.col("component").alias("group_id"), "n_works")

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bibflow.functions.dates import conversion_date, updated_on
 from bibflow.jobs.pages import ARRIVAL, write_candidates
 from bibflow.sources.pages import WORK_COLUMNS
+from bibflow.sources.tables import read_table
 from bibflow.workspace import new_run_folder, remove_folder, shared_root
 
 COMPARED = sorted(set(WORK_COLUMNS) - {"updated_date"})
@@ -54,3 +56,41 @@ def build_work_history(spark: SparkSession, tables_dir: str, root: str | None =
     records.withColumnRenamed("updated_at", "valid_from").join(versions, "candidate").drop("candidate").write.parquet(f"{root}/history")
     remove_folder(spark, f"{root}/candidates")
     return spark.read.parquet(f"{root}/history").select("work_id", "valid_from", "valid_to", "origin", "changed")
+
+
+def import_windows(batches: DataFrame) -> DataFrame:
+    """Each import with the time it was registered and the window that its files' names tell: import_id, imported_at, date_basis, start, stop.
+
+    Imports with files of other names, or of different windows, are left out.
+    """
+    name = r"^exports/(created|updated)/.*_refresh_from_date_(\d{4}-\d\d-\d\d)_to_(\d{4}-\d\d-\d\d)_refreshed_on_"
+    part = lambda i: F.regexp_extract("path", name, i)
+    window = F.struct(part(1).alias("date_basis"), *[F.try_to_date(part(i), "yyyy-MM-dd").alias(n) for i, n in ((2, "start"), (3, "stop"))])
+    found = batches.withColumn("_w", window).groupBy("import_id").agg(
+        F.min("registered_at").alias("imported_at"), F.min("_w").alias("_first"), F.max("_w").alias("_last"))
+    return found.where("_first = _last AND _first.start IS NOT NULL AND _first.stop IS NOT NULL").select("import_id", "imported_at", "_first.*")
+
+
+def versions_at(history: DataFrame, imports: DataFrame) -> DataFrame:
+    """The version of each work that was current when its day was imported.
+
+    Versions meet imports on their day, created or updated as the import goes by, and never on a range of times; of these, the
+    ones valid at the import's time stay.
+    """
+    days = F.array(
+        F.struct(F.lit("created").alias("date_basis"), conversion_date(F.col("created_date")).alias("day")),
+        F.struct(F.lit("updated").alias("date_basis"), updated_on(F.col("updated_date")).alias("day")),
+    )
+    versions = history.select("work_id", "valid_from", "valid_to", F.inline(days)).where("day IS NOT NULL")
+    covered = imports.where("start <= stop").withColumn("day", F.explode(F.sequence("start", "stop")))
+    current = (F.col("valid_from") <= F.col("imported_at")) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("imported_at")))
+    return versions.join(covered, ["date_basis", "day"]).where(current)
+
+
+def works_at_import(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Show which version of each work was current when its window was imported, and which of them are outdated by now."""
+    root = new_run_folder(spark, "history")
+    build_work_history(spark, tables_dir, root)
+    imports = import_windows(read_table(spark, tables_dir, "import_batches"))
+    found = versions_at(spark.read.parquet(f"{root}/history"), imports)
+    return found.select("import_id", "work_id", "imported_at", "valid_from", "valid_to", F.col("valid_to").isNotNull().alias("outdated"))

@@ -58,12 +58,12 @@ def write_jsonl_parts(spark: SparkSession, tables_dir: str, start: str | None =
     """Write the serialized references, in seq order, as numbered JSONL parts.
 
     Without dates the window is the works' created-date range and `today` its
-    following day. Returns one row per written line.
+    following day; without any created date it is the current day. Returns one row per written line.
     """
     if start is None or stop is None:
         a, b = _works_window(spark, tables_dir)
-        start = start or a.isoformat()
-        stop = stop or b.isoformat()
+        start = start or (a or dt.date.today()).isoformat()
+        stop = stop or (b or max(dt.date.today(), dt.date.fromisoformat(start))).isoformat()
     today = today or (dt.date.fromisoformat(stop) + dt.timedelta(days=1)).isoformat()
     base = base_name(source, start, stop, today)
     out = f"{_root(spark, root, 'exports')}/exports"

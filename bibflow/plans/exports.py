@@ -10,6 +10,7 @@ already published.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from bibflow.operators.ordinals import number_rows
 
 DEFAULT_PART_SIZE = 10_000
+PUBLISHED_AT_ONCE = 16
 
 
 def base_name(source: str, start: str, stop: str, today: str) -> str:
@@ -53,52 +55,65 @@ def plan_parts(lines: DataFrame, order_col: str, size: int = DEFAULT_PART_SIZE)
     return planned.unionByName(empty.join(planned.select(F.lit(1).alias("part_no")).limit(1), "part_no", "left_anti"))
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+def write_parts(spark: SparkSession, numbered: DataFrame, out_dir: str, base: str) -> list[str]:
+    """Write `line` of a numbered frame (part_no, line_no) as part files under out_dir; returns their paths in order."""
+    staging = f"{out_dir.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+    return publish_parts(spark, numbered.withColumn("request_id", F.lit(0)), {0: (out_dir, base)}, staging)[0]
 
 
-def write_parts(spark: SparkSession, numbered: DataFrame, out_dir: str, base: str) -> list[str]:
-    """Write `line` of a numbered frame (part_no, line_no) as part files under out_dir.
+def publish_parts(spark: SparkSession, parts: DataFrame, targets: dict[int, tuple[str, str]], staging: str) -> dict[int, list[str]]:
+    """Write (request_id, part_no, line_no, line) rows, one file for each request's part, in line order.
 
-    Returns the file paths in part order. Empty input writes one empty part 001.
+    `targets` names each request's folder and base name. Each part is one task; the files then get their final names, some at a
+    time. A request without lines gets one empty part. On failure every file published by this call is removed.
     """
-    out_dir = out_dir.rstrip("/")
-    staging = f"{out_dir}/_staging-{uuid.uuid4().hex}"
+    jvm = spark.sparkContext._jvm
+    Path = jvm.org.apache.hadoop.fs.Path
+    fs = Path(staging).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     published: list[str] = []
-    fs, _, jvm = _fs(spark, out_dir)
-    try:
-        (numbered.select("part_no", "line_no", "line")
-         .repartition("part_no").sortWithinPartitions("part_no", "line_no")
-         .select("part_no", "line")
-         .write.partitionBy("part_no").option("lineSep", "\n").text(staging))
-        listing = fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging))
-        parts = {}
-        for status in listing:
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("part_no="):
-                files = [f for f in fs.listStatus(status.getPath())
-                         if f.getPath().getName().startswith("part-")]
-                if len(files) != 1:
-                    raise RuntimeError(f"expected one file for {name}, found {len(files)}")
-                parts[int(name.split("=", 1)[1])] = files[0].getPath()
-        if not parts:
-            target = f"{out_dir}/{part_file_name(base, 1)}"
-            fs.create(jvm.org.apache.hadoop.fs.Path(target), True).close()
-            published.append(target)
-        for part_no in sorted(parts):
-            target = f"{out_dir}/{part_file_name(base, part_no)}"
-            tpath = jvm.org.apache.hadoop.fs.Path(target)
-            if fs.exists(tpath):
-                raise FileExistsError(f"{target} was written by an earlier run")
-            if not fs.rename(parts[part_no], tpath):
+
+    def subfolders(folder, key: str) -> dict:
+        """The folders `key`=number in a folder, by number."""
+        named = [s.getPath() for s in fs.listStatus(folder) if s.isDirectory() and s.getPath().getName().startswith(f"{key}=")]
+        return {int(path.getName().split("=", 1)[1]): path for path in named}
+
+    def publish(job: tuple) -> None:
+        source, target = job
+        if fs.exists(Path(target)):
+            raise FileExistsError(f"{target} was written by an earlier run")
+        if source is None:
+            fs.create(Path(target), False).close()
+        else:
+            files = [f.getPath() for f in fs.listStatus(source) if f.getPath().getName().startswith("part-")]
+            if len(files) != 1:
+                raise RuntimeError(f"expected one file in {source}, found {len(files)}")
+            if not fs.rename(files[0], Path(target)):
                 raise RuntimeError(f"could not publish {target}")
-            published.append(target)
-        return published
+        published.append(target)
+
+    try:
+        (parts.select("request_id", "part_no", "line_no", "line")
+         .repartition("request_id", "part_no").sortWithinPartitions("request_id", "part_no", "line_no")
+         .select("request_id", "part_no", "line")
+         .write.partitionBy("request_id", "part_no").option("lineSep", "\n").text(staging))
+        written = subfolders(Path(staging), "request_id")
+        jobs: dict[int, list[tuple]] = {}
+        for request, (folder, base) in targets.items():
+            fs.mkdirs(Path(folder))
+            found = subfolders(written[request], "part_no") if request in written else {1: None}
+            jobs[request] = [(found[n], f"{folder.rstrip('/')}/{part_file_name(base, n)}") for n in sorted(found)]
+        with ThreadPoolExecutor(PUBLISHED_AT_ONCE) as pool:
+            futures = [pool.submit(publish, job) for found in jobs.values() for job in found]
+            wait(futures, return_when=FIRST_EXCEPTION)
+            # Those that run finish before a failure is raised, so that none is published after the clean-up.
+            pool.shutdown(cancel_futures=True)
+            for future in futures:
+                if not future.cancelled():
+                    future.result()
+        return {request: [target for _, target in found] for request, found in jobs.items()}
     except Exception:
         for target in published:
-            fs.delete(jvm.org.apache.hadoop.fs.Path(target), False)
+            fs.delete(Path(target), False)
         raise
     finally:
-        fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
+        fs.delete(Path(staging), True)

@@ -22,7 +22,7 @@ from bibflow.jobs.pages import completeness, limited_arrivals
 from bibflow.operators import convert as cv
 from bibflow.operators.identity import with_identity
 from bibflow.operators.ordinals import number_rows
-from bibflow.plans.exports import DEFAULT_PART_SIZE, base_name, part_file_name
+from bibflow.plans.exports import DEFAULT_PART_SIZE, base_name, publish_parts
 from bibflow.sources import pages as pg
 
 LINE_SCHEMA = "request_id bigint, file_name string, part_no int, line_no bigint, arrival_no bigint, line string"
@@ -65,66 +65,6 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
     write(spark, path, text)
 
 
-def _filesystem(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def publish_parts(spark: SparkSession, parts: DataFrame, targets: dict[int, Request], staging: str) -> dict[int, list[str]]:
-    """Write (request_id, part_no, line_no, line) rows: one file per request part, in line order.
-
-    Each part is one task (one shuffle on request and part); files are then
-    renamed to their final names. A request without lines gets one empty part.
-    On failure every file published by this call is removed.
-    """
-    jvm, fs = _filesystem(spark, staging)
-    Path = jvm.org.apache.hadoop.fs.Path
-    published: list[str] = []
-    out: dict[int, list[str]] = {rid: [] for rid in targets}
-    try:
-        (parts.select("request_id", "part_no", "line_no", "line")
-         .repartition("request_id", "part_no").sortWithinPartitions("request_id", "part_no", "line_no")
-         .select("request_id", "part_no", "line")
-         .write.partitionBy("request_id", "part_no").option("lineSep", "\n").text(staging))
-        found: dict[tuple[int, int], object] = {}
-        if fs.exists(Path(staging)):
-            for rdir in fs.listStatus(Path(staging)):
-                rname = rdir.getPath().getName()
-                if not (rdir.isDirectory() and rname.startswith("request_id=")):
-                    continue
-                for pdir in fs.listStatus(rdir.getPath()):
-                    pname = pdir.getPath().getName()
-                    if not (pdir.isDirectory() and pname.startswith("part_no=")):
-                        continue
-                    files = [f for f in fs.listStatus(pdir.getPath()) if f.getPath().getName().startswith("part-")]
-                    if len(files) != 1:
-                        raise RuntimeError(f"expected one file in {rname}/{pname}, found {len(files)}")
-                    found[(int(rname.split("=", 1)[1]), int(pname.split("=", 1)[1]))] = files[0].getPath()
-        for rid, req in targets.items():
-            numbers = sorted(p for (r, p) in found if r == rid) or [0]
-            for part_no in numbers:
-                target = f"{req.out_dir.rstrip('/')}/{part_file_name(req.base, max(part_no, 1))}"
-                tpath = Path(target)
-                fs.mkdirs(tpath.getParent())
-                if fs.exists(tpath):
-                    raise FileExistsError(f"{target} was written by an earlier run")
-                if part_no == 0:
-                    fs.create(tpath, True).close()
-                elif not fs.rename(found[(rid, part_no)], tpath):
-                    raise RuntimeError(f"could not publish {target}")
-                published.append(target)
-                out[rid].append(target)
-        return out
-    except Exception:
-        for target in published:
-            fs.delete(Path(target), False)
-        raise
-    finally:
-        if fs.exists(Path(staging)):
-            fs.delete(Path(staging), True)
-
-
 def ingest_requests(spark: SparkSession, pages: DataFrame, requests: list[Request], robot_version: str | None,
                     run_dir: str, on_error: str = "fail", size: int = DEFAULT_PART_SIZE,
                     pct: float = 0.1) -> tuple[DataFrame, dict[int, IngestResult]]:
@@ -212,7 +152,7 @@ def ingest_requests(spark: SparkSession, pages: DataFrame, requests: list[Reques
              .withColumn("file_name", F.format_string("%s_part_%03d.jsonl", F.element_at(names, F.col("request_id")),
                                                       F.col("part_no")))
              .select("request_id", "file_name", "part_no", "line_no", "arrival_no", "line"))
-    files = publish_parts(spark, parts, {r.request_id: r for r in writing}, f"{run_dir}/_staging-{uuid.uuid4().hex}")
+    files = publish_parts(spark, parts, {r.request_id: (r.out_dir, r.base) for r in writing}, f"{run_dir}/_staging-{uuid.uuid4().hex}")
     # Written lines are the request's ok and repaired records.
     n_lines = {rid: c.get("ok", 0) + c.get("repaired", 0) for rid, c in counts.items()}
     for r in writing:

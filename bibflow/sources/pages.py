@@ -31,7 +31,6 @@ WORK_NESTED_SCHEMA = (
     "ids struct<catalog: string, doi: string, mag: string, pmid: string, pmcid: string>, "
     "biblio struct<volume: string, issue: string, first_page: string, last_page: string>, "
     "primary_location struct<source: string>, "
-    "authorships array<struct<author_position: string, author: struct<display_name: string, orcid: string>>>, "
     "locations array<string>, topics array<string>, "
     "referenced_works array<string>, related_works array<string>, "
     "abstract_inverted_index map<string, array<int>>"
@@ -176,6 +175,15 @@ def _strings(v: Column, path: str) -> Column:
     return F.transform(elements, lambda x: F.when(F.schema_of_variant(x) == "STRING", x.cast("string")))
 
 
+def _authorships(v: Column) -> Column:
+    # Every member is read by its own type; an author or authorship that is not an object reads as null.
+    is_object = lambda x: F.schema_of_variant(x).startswith("OBJECT")
+    author = lambda x: F.when(is_object(F.variant_get(x, "$.author", "variant")), F.struct(
+        json_string(x, "$.author.display_name").alias("display_name"), json_string(x, "$.author.orcid").alias("orcid")))
+    authorship = lambda x: F.when(is_object(x), F.struct(json_string(x, "$.author_position").alias("author_position"), author(x).alias("author")))
+    return F.transform(F.try_variant_get(v, "$.authorships", "array<variant>"), authorship)
+
+
 def parse_page_works(unpacked: DataFrame) -> DataFrame:
     """Read unpacked page results into the typed works shape.
 
@@ -201,7 +209,7 @@ def parse_page_works(unpacked: DataFrame) -> DataFrame:
         ids_typed.alias("ids"),
         biblio.alias("biblio"),
         primary.alias("primary_location"),
-        F.col("_n.authorships").alias("authorships"),
+        _authorships(v).alias("authorships"),
         F.col("_n.locations").alias("locations"),
         F.col("_n.topics").alias("topics"),
         _strings(v, "$.referenced_works").alias("referenced_works"),

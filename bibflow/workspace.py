@@ -12,7 +12,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -39,6 +39,16 @@ def state_folder(spark: SparkSession, kind: str, tables_dir: str) -> str:
     return f"{shared_root(spark)}/{kind}/{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:32]}"
 
 
+def write_step(df: DataFrame, folder: str) -> DataFrame:
+    """Write the result of one round of a loop into the folder and read it back.
+
+    A checkpoint would keep the planner's guess of the size, which joins multiply: after some ten rounds the number alone fills the memory.
+    """
+    path = f"{folder}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the calling job has written in this run and no longer needs."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -11,6 +11,7 @@ import pytest
 
 from bibflow.jobs import runs, storage, streams
 from bibflow.jobs.pages import parse_page_works
+from bibflow.plans.exports import write_parts
 from bibflow.plans.ledger import read_ledger
 from bibflow.streaming.refresh_stream import OUTPUT_SCHEMA, process_batch, read_output
 from bibflow.workspace import new_run_folder, state_folder
@@ -49,6 +50,26 @@ def test_parts(spark, n, sizes):
     assert [p["n_rows"] for p in plan] == sizes
 
 
+def test_parts_without_works_or_dates(spark):
+    root = tempfile.mkdtemp(prefix="bibflow-parts-")
+    assert runs.write_jsonl_parts(spark, write_tables(spark), root=root).count() == 0
+    [path] = glob.glob(f"{root}/exports/*")
+    assert path.endswith("_part_001.jsonl") and os.path.getsize(path) == 0
+    undated = write_tables(spark, works=[work(0, created_date=None)])
+    assert runs.write_jsonl_parts(spark, undated).count() == 1
+
+
+def test_a_failed_write_leaves_no_parts(spark):
+    folder = tempfile.mkdtemp(prefix="bibflow-parts-")
+    lines = spark.range(60).selectExpr("int(id + 1) as part_no", "1L as line_no", "string(id) as line")
+    taken = f"{folder}/b_part_040.jsonl"
+    open(taken, "w").close()
+    with pytest.raises(FileExistsError):
+        write_parts(spark, lines, folder, "b")
+    assert glob.glob(f"{folder}/*") == [taken]
+    assert [open(p).read() for p in write_parts(spark, lines, folder, "c")] == [f"{n}\n" for n in range(60)]
+
+
 def _requests(rows):
     base = {"requested_at": AT, "source": "catalog", "date_basis": "created", "start_date": None,
             "stop_date": None, "work_limit": None, "today": TODAY}

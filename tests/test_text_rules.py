@@ -34,12 +34,15 @@ def test_scrub_is_idempotent(spark):
     assert _one(spark, once, scrub) == once
 
 
-def test_strip_url(spark):
-    values = ["https://library.test/shelf/W77", "http://library.test/shelf/", "mailto:shelf@library.test", "shelf/W77",
-              "http://", "", None, "HTTPS://x.org/W12?q=1#f", "https://library.test", " https://x.org/W1"]
-    assert _one(spark, values, strip_url) == [
-        "W77", "", "mailto:shelf@library.test", "shelf/W77", "http://", "", None, "W12?q=1#f", "",
-        " https://x.org/W1"]
+@pytest.mark.parametrize("scheme", ["http://", "https://", "HtTpS://"])
+def test_urls_are_reduced_to_the_text_after_the_last_slash(spark, scheme):
+    rests = {"a.example": "", "a.example/": "", "a.example/b/c": "c", "a.example/b/c/": "", "a.example/c?d=e/f": "f", "a.example/c?d#e": "c?d#e", "x": ""}
+    assert _one(spark, [scheme + rest for rest in rests], strip_url) == list(rests.values())
+
+
+def test_other_values_than_urls_stay(spark):
+    values = [None, "", " ", "W5", "https://", "ftp://a.example/W5", "a.example/W5", " http://a.example/W5", "http:/W5"]
+    assert _one(spark, values, strip_url) == values
 
 
 def test_parse_int64(spark):
