@@ -5,14 +5,11 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_right
-from collections import Counter
-from itertools import accumulate, chain
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from bibflow.llm.grams import pieces
 from bibflow.llm.texts import add_columns
 
 #: Kinds in the order in which spans that start together are listed.
@@ -31,7 +28,7 @@ CONTEXT = re.compile(
     rf"""(?=[patsc:b])(?:(?:password|passwd|passphrase|{PASS}|pwd|secret|token|credentials?|auth|(?:api|private|access|secret)[_-]?key)["']?\x20*[:=]\x20*"""
     rf"""(?:"([^"\s]{{8,}})"|'([^'\s]{{8,}})'|["']?({PART}{{8,}}))|\bbearer\x20+([^\s"'<>@,;]{{8,}})"""
     # What follows a colon in an address is a port, or a password with an @ after it; it may hold a slash that should have been escaped.
-    rf"""|://[^\s/:@]*:(?!\d{{1,5}}[/?\#])(?:([^\s/?\#"'<>]{{8,}})|([^\s"'<>@,;]{{8,200}}))@)""",
+    rf"""|://[^\s/:@]*:(?!\d{{1,5}}[/?\#])(?:([^\s/?\#"'<>]{{8,}})|((?:(?!://)[^\s"'<>@,;]){{8,}}+))@)""",
     re.I | re.A,
 )
 #: Groups of CONTEXT whose value has no mark at its end, so that punctuation after it isn't part of it.
@@ -52,10 +49,16 @@ CUT = 0.3
 #: From this cost on a value is taken for a secret. Eight random characters cost 8.3, or a little less where some of them form a piece by chance.
 STRONG = 6.5
 
-#: A word of running text: after another word, not after a name with a colon or an equals sign, where a credential could stand.
-PLAIN = re.compile(r"""(?<=[^\s:="'/]\x20)(?<!bearer\x20)[^\W\d_]{4,32}\b""")
-#: So many of a corpus's words are known at most. Those that fall below one in so many characters are too rare to be among them.
-MOST_WORDS, RARE = 50_000, 10_000_000
+#: Common pairs of letters in running text of European languages, the more common ones first.
+PAIRS = frozenset((
+    "en er th he in an re on de es te nd at ti or st ar is et le se ed to it nt ha al ou ng ie la me ve ch ra ge ne ri ro as li "
+    "io be ic el co us ur em un ei ma ue ta ll ce di il si ai om sc ca no ss ea ns ho hi tr ut ac ni so po pr ec lo mo da wa we "
+    "ol vi fo pe ab ad id am im ir ul ig ot wi sh ly ow os qu au eu ui tt rt rs rd nc ct mp ke ko ku ki vo va do du mi mu sa su "
+    "pa pi pu ba bo bu fa fe fi ga go gi gu na nu ru lu tu ff nn mm pp hn hr ck pf tz eh uh ah uc ey ay av iv ev"
+).split())
+#: A word-like run of letters is among the first so many, as a power of ten, that a guesser would try, however long it is.
+WORD_GUESSES = 5.0
+_LETTERS = re.compile(r"[^\W\d_]{4,}")
 
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/._]?(?:0[1-9]|1[0-2])[-/._]?(?:0[1-9]|[12]\d|3[01]))?|(?:0[1-9]|[12]\d|3[01])[-/._]?(?:0[1-9]|1[0-2])[-/._]?(?:19|20)\d\d")
 _REPEAT = re.compile(r"(.{1,8}?)\1+")
@@ -72,18 +75,30 @@ def _neighbours() -> frozenset[str]:
 _WALKS = _neighbours()
 
 
-def guess_cost(value: str, words: dict[str, int] | None = None) -> float:
+def is_wordlike(run: str) -> bool:
+    """Whether a run of letters reads like a word: in one case but for its first letter, and mostly of common pairs.
+
+    Letters beyond ASCII count as common, so that words of other scripts are words.
+    """
+    if run[1:] not in (run[1:].lower(), run[1:].upper()):
+        return False
+    plain = run.lower()
+    common = sum(pair in PAIRS or not pair.isascii() for pair in map("".join, zip(plain, plain[1:])))
+    return 5 * common >= 3 * (len(plain) - 1)
+
+
+def guess_cost(value: str) -> float:
     """How many guesses a value would take, as a power of ten: the cheapest way to cut it into known pieces.
 
-    Pieces are words (a guess per rank in `words`, more with capitals or look-alike characters), dates, repeats of a
-    short unit, walks over neighbouring keys, and spans of free characters at ten guesses each. Runs in linear time.
+    Pieces are common passwords (a guess per rank, more with capitals or look-alike characters), runs of letters that read
+    like words, dates, repeats of a short unit, walks over neighbouring keys, and spans of free characters at ten guesses each. Runs in
+    linear time, and depends on the value alone.
     """
-    words = _RANKS if words is None else words
-    longest, plain = max(map(len, words), default=0), value.lower()
+    plain = value.lower()
     swapped = plain.translate(LOOKALIKES)
     cost = [0.0] + [math.inf] * len(value)
     free = [False] * (len(value) + 1)
-    walk = repeated = 0
+    walk = repeated = lettered = 0
     for at in range(len(value)):
         here = cost[at]
 
@@ -91,10 +106,14 @@ def guess_cost(value: str, words: dict[str, int] | None = None) -> float:
             if here + guesses + CUT < cost[end]:
                 cost[end], free[end] = here + guesses + CUT, False
 
-        for end in range(at + 3, min(len(value), at + longest) + 1):
-            rank = words.get(plain[at:end]) or 2 * words.get(swapped[at:end], 0)
+        for end in range(at + 3, min(len(value), at + LONGEST) + 1):
+            rank = _RANKS.get(plain[at:end]) or 2 * _RANKS.get(swapped[at:end], 0)
             if rank:
                 reach(end, math.log10(rank * (1 if value[at:end] == plain[at:end] else 2)))
+        if at >= lettered and (letters := _LETTERS.match(value, at)):
+            lettered = letters.end()
+            if is_wordlike(letters[0]):
+                reach(lettered, WORD_GUESSES)
         if value[at].isdigit() and (date := _DATE.match(value, at)):
             reach(date.end(), 2.0 if len(date[0]) == 4 else 4.5)
         if at >= repeated and (repeat := _REPEAT.match(plain, at)):
@@ -114,30 +133,12 @@ def guess_cost(value: str, words: dict[str, int] | None = None) -> float:
 
 
 _RANKS = {word: rank for rank, word in enumerate(WORDS, 1)}
+LONGEST = max(map(len, WORDS))
 
 
-def common_words(docs: DataFrame, text_col: str = "text") -> dict[str, int]:
-    """The ranks of the words that a guesser would try: common passwords, then the words of the corpus, the most common first.
-
-    They keep plain words cheap in whatever languages the texts are. A word counts from its second use in running text on.
-    """
-
-    def count(batches):
-        for batch in batches:
-            for piece in pieces(batch, text_col):
-                found = Counter(chain.from_iterable(PLAIN.findall(text.lower()) for text in piece[text_col].to_pylist() if text))
-                yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], names=["word", "n"])
-
-    texts = docs.select(text_col)
-    least = max(2, (texts.agg(F.sum(F.length(text_col))).first()[0] or 0) // RARE)
-    counted = texts.mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    known = counted.orderBy(F.desc("n"), "word").limit(MOST_WORDS).collect()
-    return {word: rank for rank, word in enumerate(dict.fromkeys([*WORDS, *(r.word for r in known)]), 1)}
-
-
-def scan_text(text: str, words: dict[str, int] | None = None) -> list[tuple[str, int, int, int, float | None]]:
+def scan_text(text: str) -> list[tuple[str, int, int, int, float | None]]:
     """The secrets of a text: kind, start, end, where the value itself starts, and the value's guess cost where it was taken."""
-    found = [("assign", m.start(), m.end(), m.start(2), guess_cost(m[2], words)) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+    found = [("assign", m.start(), m.end(), m.start(2), guess_cost(m[2])) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [("access", m.start(), m.end(), m.start(), None) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [("hex", m.start(), m.end(), m.start(), None) for m in HEX.finditer(text)]
     known = sorted((start, end) for _, start, end, _, _ in found)
@@ -148,7 +149,7 @@ def scan_text(text: str, words: dict[str, int] | None = None) -> list[tuple[str,
             end = start + len(text[start:end].rstrip(",;:.()[]{}<>"))
         # A value that a pattern covers as a whole is listed once; one that goes on beyond the pattern is listed beside it.
         before = bisect_right(starts, start)
-        if start < end and not (before and covered[before - 1] >= end) and (cost := guess_cost(text[start:end], words)) >= STRONG:
+        if start < end and not (before and covered[before - 1] >= end) and (cost := guess_cost(text[start:end])) >= STRONG:
             found.append(("guess", start, end, start, cost))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
@@ -163,24 +164,23 @@ def find_secrets(docs: DataFrame, keep: list[str], text_col: str = "text") -> Da
     names = ("kind", "start", "end", "value_start", "guesses")
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("value_start", pa.int32()), ("guesses", pa.float64())]))
 
-    words = docs.sparkSession.sparkContext.broadcast(common_words(docs, text_col))
-
     def find(piece: pa.RecordBatch) -> list[pa.Array]:
-        return [pa.array([[dict(zip(names, s)) for s in scan_text(text or "", words.value)] for text in piece[text_col].to_pylist()], kind)]
+        return [pa.array([[dict(zip(names, s)) for s in scan_text(text or "")] for text in piece[text_col].to_pylist()], kind)]
 
     return add_columns(docs, find, FIELDS, keep, text_col)
 
 
 def redact_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[secret]") -> DataFrame:
-    """The same rows with the value of every secret replaced by `mark`; texts without secrets, and null ones, stay as they are."""
+    """The same rows with the value of every secret replaced by `mark`; texts without secrets, and null ones, stay as they are.
 
-    words = docs.sparkSession.sparkContext.broadcast(common_words(docs, text_col))
+    A text is judged by itself: equal texts, repeated rows among them, change alike in any corpus.
+    """
 
     def redact(piece: pa.RecordBatch) -> list[pa.Array]:
         texts = []
         for text in piece[text_col].to_pylist():
             parts, at = [], 0
-            for _, _, end, value, _ in sorted(scan_text(text or "", words.value), key=lambda s: s[3]):
+            for _, _, end, value, _ in sorted(scan_text(text or ""), key=lambda s: s[3]):
                 if value >= at:
                     parts += [text[at:value], mark]
                 at = max(at, end)
