@@ -13,8 +13,8 @@ from bibflow.llm.texts import add_columns
 from bibflow.workspace import shared_root
 
 SHINGLE_WORDS = 5
-PERMUTATIONS = 40
-BAND_VALUES = 4
+PERMUTATIONS = 96
+BAND_VALUES = 6
 BLOCK_ROWS = 512
 BLOCK_SHINGLES = 1 << 20
 
@@ -39,10 +39,11 @@ def shingle_sets(column: pa.Array, n: int = SHINGLE_WORDS) -> tuple[np.ndarray,
 
 
 def band_hashes(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The bands of each non-empty set: the least and the greatest value under every permutation, hashed four at a time.
+    """The bands of each non-empty set: the least and the greatest value under every permutation, hashed six at a time.
 
-    Both ends of one permutation serve as values of their own, in different bands, so that 40 permutations give 20 bands.
-    Two sets of similarity 0.8 share no band in 3 of 100,000 cases, of 0.85 in fewer than 1 of a million.
+    Both ends of one permutation serve as values of their own, in different bands, so that 96 permutations give 32 bands.
+    Two sets of similarity 0.8 share no band in 6 of 100,000 cases, of 0.85 in fewer than 1 of a million; of 0.3, which boilerplate may
+    give, they share one in 2 of 100.
     """
     least, greatest = [], []
     for flip, factor in zip(draws(PERMUTATIONS, 101), draws(PERMUTATIONS, 202)):
