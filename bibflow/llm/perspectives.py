@@ -19,7 +19,8 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     what they are. A conversation with system turns alone has no participant and gives no row.
 
     Parts hold `turns_per_part` turn numbers each, so a conversation of any length is rendered whole, but never in one
-    row. A null speaker is `unknown`, a null text is empty, turns without a number come last in a part of their own, equal
+    row. Every later part starts with the system turns of the first one. A `<|` inside a text or a name becomes `< |` in `text`, so that
+    no speaker can forge a turn. A null speaker is `unknown`, a null text is empty, turns without a number come last in a part of their own, equal
     rows count once, and different rows of one turn stand in the order of speaker and text.
     """
     rows = turns.select(
@@ -27,6 +28,14 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
         F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(-1)).alias("part"),
     ).distinct()
     parts = rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "content"))).alias("turns"))
+    # Parts without a number (-1) come last, like their turns.
+    first = F.min(F.when(F.col("part") >= 0, F.col("part")))
+    begins = rows.groupBy("conv_id").agg(first.alias("part"))
+    system = parts.join(begins.select(F.col("conv_id").alias("_conv"), F.col("part").alias("_first")), F.col("conv_id").eqNullSafe(F.col("_conv")))
+    system = system.where("part = _first").select("_conv", "_first", F.filter("turns", lambda t: t["speaker"] == SYSTEM).alias("_system")).where("size(_system) > 0")
+    parts = parts.join(system, F.col("conv_id").eqNullSafe(F.col("_conv")), "left")
+    later = F.col("_system").isNotNull() & (F.col("part") != F.col("_first"))
+    parts = parts.select("conv_id", "part", F.when(later, F.concat("_system", "turns")).otherwise(F.col("turns")).alias("turns"))
     people = turns.select("conv_id", F.coalesce("role", F.lit(UNKNOWN)).alias("participant")).where(F.col("participant") != SYSTEM).distinct()
     # conv_id is never compared as null = null by a plain join
     views = parts.alias("p").join(people.alias("q"), F.col("p.conv_id").eqNullSafe(F.col("q.conv_id"))).select("p.*", "participant")
@@ -37,16 +46,19 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
         name = F.when(~own & (turn["speaker"] != SYSTEM), turn["speaker"])
         return F.struct(role.alias("role"), name.alias("name"), turn["content"].alias("content"), own.alias("learn"))
 
+    def safe(words):
+        return F.replace(words, F.lit("<|"), F.lit("< |"))
+
     def head(m):
-        return F.concat(F.lit("<|"), m["role"], F.coalesce(F.concat(F.lit(":"), m["name"]), F.lit("")), F.lit("|>\n"))
+        return F.concat(F.lit("<|"), m["role"], F.coalesce(F.concat(F.lit(":"), safe(m["name"])), F.lit("")), F.lit("|>\n"))
 
     def extend(state, m):
         first = state["length"] + F.length(head(m))
-        end = first + F.length(m["content"])
+        end = first + F.length(safe(m["content"]))
         span = F.when(m["learn"], F.array(F.struct(first.alias("first"), end.alias("end")))).otherwise(F.array().cast("array<struct<first:int,end:int>>"))
         return F.struct((end + 1).alias("length"), F.concat(state["spans"], span).alias("spans"))
 
     views = views.withColumn("messages", F.transform("turns", message))
     start = F.struct(F.lit(0).alias("length"), F.array().cast("array<struct<first:int,end:int>>").alias("spans"))
-    text = F.array_join(F.transform("messages", lambda m: F.concat(head(m), m["content"], F.lit("\n"))), "")
+    text = F.array_join(F.transform("messages", lambda m: F.concat(head(m), safe(m["content"]), F.lit("\n"))), "")
     return views.select("conv_id", "participant", "part", "messages", text.alias("text"), F.aggregate("messages", start, extend)["spans"].alias("spans"))
