@@ -23,3 +23,11 @@ def test_members_of_another_type_read_as_null(spark):
     work = {"id": "W1", "biblio": {"volume": 12, "issue": "3"}, "referenced_works": 5, "related_works": ["W2", 7, None]}
     [row] = parse_page_works(spark, write_tables(spark, work_pages=[_page(1, 1, [work])])).collect()
     assert (row.biblio.volume, row.biblio.issue, row.referenced_works, row.related_works) == (None, "3", None, ["W2", None, None])
+
+
+def test_author_members_are_never_coerced(spark):
+    authors = [{"author_position": 1, "author": {"display_name": 7, "orcid": False}}, {"author_position": "first", "author": {"display_name": "A", "orcid": None}}, {"author": "B"}, 5]
+    works = [{"id": "W1", "authorships": authors}, {"id": "W2", "authorships": "none"}, {"id": "W3"}]
+    found = [r.authorships for r in parse_page_works(spark, write_tables(spark, work_pages=[_page(1, 1, works)])).orderBy("seq").collect()]
+    assert [a and (a.author_position, a.author and tuple(a.author)) for a in found[0]] == [(None, (None, None)), ("first", ("A", None)), (None, None), None]
+    assert found[1:] == [None, None]
