@@ -171,3 +171,39 @@ def import_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     grouped = failed.groupBy("batch_id", "failure_detail").agg(F.count(F.lit(1)).alias("n"))
     batches = read_table(spark, tables_dir, "import_batches").select("batch_id", "import_id", "path")
     return grouped.join(batches, "batch_id", "left").select("batch_id", "import_id", "path", "failure_detail", "n")
+
+
+# Names of a refresh run's parts: the run, the day it was made, the part's number.
+REFRESH_PART = r"\A(.+_refresh_from_date_.+_to_.+)_refreshed_on_([0-9]{4}-[0-9]{2}-[0-9]{2})_part_[0-9]+\.jsonl\z"
+
+
+def part_outcomes(files: DataFrame, batches: DataFrame, results: DataFrame) -> DataFrame:
+    """Each part of a refresh run, stored or registered, with its run, its day and what became of its latest import batch."""
+    latest = batches.groupBy("container", "path").agg(F.max(F.struct("registered_at", "batch_id")).alias("_b")).select("container", "path", "_b.batch_id")
+    stopped = results.where(F.col("batch_status").isin("failed", "cancelled")).select("batch_id", F.lit(True).alias("stopped")).distinct()
+    outcomes = batch_outcomes(batches, results).select("batch_id", "completed", "n_failed").join(stopped, "batch_id", "left")
+    paths = files.select("container", "path").union(batches.select("container", "path")).distinct()
+    name = F.substring_index("path", "/", -1)
+    parts = paths.where(name.rlike(REFRESH_PART)).select(
+        "container", "path", F.regexp_extract(name, REFRESH_PART, 1).alias("run"), F.regexp_extract(name, REFRESH_PART, 2).try_cast("date").alias("day"))
+    return parts.where("day IS NOT NULL").join(latest, ["container", "path"], "left").join(outcomes, "batch_id", "left")
+
+
+def verify_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check that the works of every window marked as finished really reached the repository.
+
+    Windows are marked before their import ends. Where a window was refreshed more than once, the last registered run counts.
+    """
+    files = stored_files(spark, tables_dir)
+    parts = part_outcomes(files, read_table(spark, tables_dir, "import_batches"), read_table(spark, tables_dir, "import_results"))
+    last = parts.where("batch_id IS NOT NULL").groupBy("container", "run").agg(F.max("day").alias("day"))
+    runs = parts.join(last, ["container", "run", "day"]).groupBy("container", "run").agg(
+        F.count("*").alias("n_parts"), F.sum("n_failed").alias("n_failed"), F.count_if(F.col("batch_id").isNull()).alias("_unregistered"),
+        F.count_if("stopped").alias("_stopped"), F.count_if(~F.col("completed")).alias("_open"))
+    run = F.concat(F.translate("source", "-", "_"), F.lit("_refresh_from_date_"), F.col("start_date").cast("string"), F.lit("_to_"), F.col("stop_date").cast("string"))
+    windows = covered_windows(files, source_names(spark, tables_dir)).withColumn("run", run)
+    verdict = (F.when(F.col("n_parts").isNull() | (F.col("_unregistered") > 0), "unregistered").when(F.col("_stopped") > 0, "failed")
+               .when(F.col("_open") > 0, "pending").when(F.col("n_failed") > 0, "partial").otherwise("arrived"))
+    return windows.join(runs, ["container", "run"], "left").select(
+        "container", "path", "source", F.col("start_date").alias("start"), F.col("stop_date").alias("stop"),
+        *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in ("n_parts", "n_failed")], verdict.alias("verdict"))
