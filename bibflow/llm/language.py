@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
 
@@ -15,6 +16,7 @@ from bibflow.llm.grams import BASE, mix, pieces, text_bytes
 from bibflow.llm.texts import add_columns, sample_per_class
 
 SLOTS = 1 << 15
+GRAM_BYTES = 1 << 20
 UNDETERMINED = "und"
 FIT_TASKS = 8
 
@@ -31,28 +33,39 @@ def _letters() -> np.ndarray:
     return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
 
-def character_grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def character_grams(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The slot of every run of 2 and of 3 characters of lower-cased texts, and the row of each; other than letters count as a blank.
 
-    Runs without a letter at their start are left out.
+    Runs without a letter at their start are left out. The runs that start in the same megabyte or so come together, so that a text of any
+    length takes little memory beside its own.
     """
     data, rows = text_bytes(pc.utf8_lower(column))
-    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
-    heads = np.zeros(len(data) + 1, np.int64)
-    np.cumsum((data & 0xC0) != 0x80, out=heads[1:])
-    rows = heads[rows]
-    point = np.where(_letters()[points], points, np.uint32(32)).astype(np.uint64)
-    row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
-    slots, owners = [], []
-    for n in (2, 3):
-        size = max(0, len(point) - n + 1)
-        gram = np.full(size, n, np.uint64)
-        for j in range(n):
-            gram = gram * np.uint64(BASE) + point[j : j + size]
-        whole = (point[:size] != 32) & (row[:size] == row[n - 1 :])
-        slots.append((mix(gram[whole]) % np.uint64(SLOTS)).astype(np.int64))
-        owners.append(row[:size][whole])
-    return np.concatenate(slots), np.concatenate(owners)
+
+    def border(at: int) -> int:
+        """The start of the character that holds this byte."""
+        while 0 < at < len(data) and data[at] & 0xC0 == 0x80:
+            at -= 1
+        return min(at, len(data))
+
+    for lo in range(0, len(data), GRAM_BYTES):
+        first, last = border(lo), border(lo + GRAM_BYTES)
+        # Two more characters take 8 bytes at most.
+        block = data[first : border(last + 8)]
+        points = np.frombuffer(block.tobytes().decode().encode("utf-32-le"), np.uint32)
+        at = np.flatnonzero((block & 0xC0) != 0x80) + first
+        point = np.where(_letters()[points], points, np.uint32(32)).astype(np.uint64)
+        row = np.searchsorted(rows, at, "right") - 1
+        starts = int(np.searchsorted(at, last))
+        slots, owners = [], []
+        for n in (2, 3):
+            size = max(0, min(starts, len(point) - n + 1))
+            gram = np.full(size, n, np.uint64)
+            for j in range(n):
+                gram = gram * np.uint64(BASE) + point[j : j + size]
+            whole = (point[:size] != 32) & (row[:size] == row[n - 1 : n - 1 + size])
+            slots.append((mix(gram[whole]) % np.uint64(SLOTS)).astype(np.int64))
+            owners.append(row[:size][whole])
+        yield np.concatenate(slots), np.concatenate(owners)
 
 
 def fit_language_model(
@@ -71,11 +84,11 @@ def fit_language_model(
         counts: dict[str, np.ndarray] = {}
         for batch in batches:
             for piece in pieces(batch):
-                slot, row = character_grams(piece["text"])
                 langs = np.array(piece["lang"].to_pylist(), object)
-                for lang in set(langs):
-                    n = np.bincount(slot[(langs == lang)[row]], minlength=SLOTS)
-                    counts[lang] = counts.get(lang, 0) + n
+                for slot, row in character_grams(piece["text"]):
+                    for lang in set(langs):
+                        n = np.bincount(slot[(langs == lang)[row]], minlength=SLOTS)
+                        counts[lang] = counts.get(lang, 0) + n
         for lang, n in counts.items():
             slot = np.flatnonzero(n)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(slot), pa.string()), pa.array(slot), pa.array(n[slot])], names=["lang", "slot", "n"])
@@ -99,13 +112,14 @@ def identify_language(docs: DataFrame, model: LanguageModel, keep: list[str], te
 
     def predict(piece: pa.RecordBatch) -> list[pa.Array]:
         languages, log_probability = shared.value
-        slot, row = character_grams(piece[text_col])
         rows = piece.num_rows
-        seen = np.bincount(row, minlength=rows) > 0
         lettered = pc.fill_null(pc.match_substring_regex(piece[text_col], r"\p{L}"), False).to_numpy(zero_copy_only=False)
         if not languages:
             return [pa.array([UNDETERMINED] * rows), pa.array(np.zeros(rows))]
-        total = np.stack([np.bincount(row, p[slot], minlength=rows) for p in log_probability])
+        total, seen = np.zeros((len(languages), rows)), np.zeros(rows, bool)
+        for slot, row in character_grams(piece[text_col]):
+            seen[row] = True
+            total += np.stack([np.bincount(row, p[slot], minlength=rows) for p in log_probability])
         best = total.argmax(0)
         score = 1 / np.exp(total - total.max(0)).sum(0)
         names = np.array(languages, object)[best]

@@ -14,6 +14,7 @@ from bibflow.llm.texts import add_columns, sample_per_class
 
 SLOTS = 1 << 16
 ROWS_AT_ONCE = 256
+SHAPE_BYTES = 1 << 20
 FOLDS = 5
 
 
@@ -44,15 +45,21 @@ def indicators(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, rows = text_bytes(column)
     found = words(data, rows, SPACED)
     word_row = owners(found.first)
-    kind = SHAPES[data].astype(np.uint64)
-    byte_row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
     repeats = np.zeros(len(found.value), np.uint64)
     repeats[1:] = found.value[1:] == found.value[:-1]
     seen = np.zeros((len(column), SLOTS), bool)
-    for value, row, n, seed in ((found.value, word_row, 1, 1), (found.value, word_row, 2, 2), (kind, byte_row, 4, 3), (repeats, word_row, 4, 4)):
+
+    def mark(value: np.ndarray, row: np.ndarray, n: int, seed: int) -> None:
         gram = mix(ngrams(value, n) + draws(1, seed))
         whole = row[: len(gram)] == row[n - 1 :]
         seen[row[: len(gram)][whole], (gram[whole] % np.uint64(SLOTS)).astype(np.int64)] = True
+
+    for value, n, seed in ((found.value, 1, 1), (found.value, 2, 2), (repeats, 4, 4)):
+        mark(value, word_row, n, seed)
+    # Runs of characters are as many as bytes, so they are taken in blocks that share their last three bytes with the next.
+    for lo in range(0, len(data), SHAPE_BYTES):
+        kind = SHAPES[data[lo : lo + SHAPE_BYTES + 3]].astype(np.uint64)
+        mark(kind, np.searchsorted(rows, np.arange(lo, lo + len(kind)), "right") - 1, 4, 3)
     row, slot = np.nonzero(seen)
     return slot, row
 
