@@ -43,7 +43,12 @@ def quarantine_bad_pages(spark: SparkSession, tables_dir: str, root: str | None
 
 def parse_page_works(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed results in the typed works shape, with a unique arrival-ordered seq."""
-    return pg.parse_page_works(pg.unpack_pages(landed_pages(spark, tables_dir)))
+    return typed_works(landed_pages(spark, tables_dir))
+
+
+def typed_works(pages: DataFrame) -> DataFrame:
+    """All works of landed pages in the typed shape; the pages' bodies are read twice and shuffled once."""
+    return pg.parse_page_works(pg.unpack_pages(pages), pg.page_counts(pages))
 
 
 def page_summary(pages: DataFrame) -> DataFrame:
@@ -113,35 +118,27 @@ def track_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.when(total != 0, retrieved.cast("double") / total.cast("double")).alias("fraction"))
 
 
-def limited_arrivals(pages: DataFrame, requests: DataFrame, request_id: int | None = None,
-                     limit: int | None = None) -> DataFrame:
-    """Unpacked works numbered in arrival order and cut to the first N of each request.
+def within_limits(numbered: DataFrame, requests: DataFrame) -> DataFrame:
+    """The numbered works (request_id, arrival_no) within their request's work limit: null means all, none if it isn't above 0."""
+    numbered = numbered.join(requests.select("request_id", F.col("work_limit").alias("_limit")), "request_id", "left")
+    return numbered.filter(F.col("_limit").isNull() | (F.col("arrival_no") <= F.col("_limit"))).drop("_limit")
+
+
+def limit_works(spark: SparkSession, tables_dir: str, request_id: int | None = None,
+                limit: int | None = None) -> DataFrame:
+    """The first N raw works of each scan (its work limit by default), in arrival order.
 
-    With request_id set, only that request is read and `limit` (if given)
-    replaces its work limit. N null means all, 0 means none; a negative N is
-    refused for an explicit limit and yields no rows for a stored one.
+    With request_id set, only that request is read; `limit` (if given) replaces the stored limits and must not be negative.
     """
     if limit is not None and limit < 0:
         raise ValueError("limit must not be negative")
+    pages = landed_pages(spark, tables_dir)
     if request_id is not None:
         pages = pages.filter(F.col("request_id") == F.lit(request_id))
-        requests = requests.filter(F.col("request_id") == F.lit(request_id))
-    numbered = pg.arrival_numbers(pg.unpack_pages(pages))
+    places = pg.arrival_places(pg.page_counts(pages))
     if limit is not None:
-        cut = F.lit(limit).cast("long")
-        return numbered.filter(F.col("arrival_no") <= cut)
-    lim = requests.select("request_id", F.col("work_limit").alias("_limit"))
-    numbered = numbered.join(lim, "request_id", "left")
-    keep = F.col("_limit").isNull() | ((F.col("_limit") >= 0) & (F.col("arrival_no") <= F.col("_limit")))
-    return numbered.filter(keep).drop("_limit")
-
-
-def limit_works(spark: SparkSession, tables_dir: str, request_id: int | None = None,
-                limit: int | None = None) -> DataFrame:
-    """The first N raw works of each scan (its work limit by default), in arrival order."""
-    rows = limited_arrivals(landed_pages(spark, tables_dir), read_table(spark, tables_dir, "refresh_requests"),
-                            request_id, limit)
-    return rows.select("request_id", "slice_date", "page_no", "position", "arrival_no")
+        return places.filter(F.col("arrival_no") <= F.lit(limit))
+    return within_limits(places, read_table(spark, tables_dir, "refresh_requests"))
 
 
 # Declared members of a work record and the JSON types they accept.
@@ -203,7 +200,7 @@ def validate_works(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Works landed in a created-day slice later than their own created date."""
-    works = pg.parse_page_works(pg.unpack_pages(landed_pages(spark, tables_dir)))
+    works = typed_works(landed_pages(spark, tables_dir))
     created = conversion_date(F.col("created_date"))
     df = works.filter(F.col("date_basis") == "created").withColumn("created_on", created)
     return (df.filter(F.col("created_on") < F.col("slice_date"))
@@ -253,7 +250,7 @@ def write_candidates(spark: SparkSession, tables_dir: str, path: str, **more: Co
 
     The number stands for the record, so that choosing among candidates moves no whole records.
     """
-    page_works = pg.parse_page_works(pg.unpack_pages(landed_pages(spark, tables_dir)))
+    page_works = typed_works(landed_pages(spark, tables_dir))
     candidates = merge_candidates(read_table(spark, tables_dir, "works"), page_works)
     candidates.withColumns({**more, "candidate": F.monotonically_increasing_id()}).write.parquet(path)
     return spark.read.parquet(path).withColumn("from_page", F.col("origin") == "page")

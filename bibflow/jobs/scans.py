@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bibflow.operators.chains import SLICE
 from bibflow.sources import pages as pg
 from bibflow.sources import scans
-from bibflow.sources.fetch import CatalogAnswers
+from bibflow.sources.fetch import AT_ONCE, CatalogAnswers
 from bibflow.sources.tables import read_table
 from bibflow.workspace import new_run_folder, shared_root
 
@@ -33,12 +33,15 @@ def fetch_work_pages(spark: SparkSession, tables_dir: str, filter: str | None =
 
 def scan_catalogue(spark: SparkSession, fetcher: str, request_id: int, date_basis: str, start: str, stop: str,
                    limit: int | None = None, filter: str | None = None, wait_seconds: float = 5,
-                   root: str | None = None) -> DataFrame:
-    """Scan the live catalogue through `fetcher` ("module:function"), keep its answers and land the result pages."""
+                   root: str | None = None, at_once: int = AT_ONCE) -> DataFrame:
+    """Scan the live catalogue through `fetcher` ("module:function"), keep its answers and land the result pages.
+
+    At most `at_once` asks run at a time.
+    """
     root = root or new_run_folder(spark, "scans")
     spark.dataSource.register(CatalogAnswers)
     options = dict(fetcher=fetcher, request_id=request_id, date_basis=date_basis, start=start, stop=stop,
-                   limit=limit, filter=filter, wait_seconds=wait_seconds)
+                   limit=limit, filter=filter, wait_seconds=wait_seconds, at_once=at_once)
     reader = spark.read.format("catalog_answers").options(**{k: v for k, v in options.items() if v is not None})
     reader.load().write.parquet(f"{root}/scan_answers")
     requests = spark.createDataFrame([(request_id, limit)], "request_id bigint, work_limit bigint")

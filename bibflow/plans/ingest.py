@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bibflow.jobs.pages import completeness, limited_arrivals
+from bibflow.jobs.pages import completeness, within_limits
 from bibflow.operators import convert as cv
 from bibflow.operators.identity import with_identity
 from bibflow.operators.ordinals import number_rows
@@ -103,11 +103,11 @@ def ingest_requests(spark: SparkSession, pages: DataFrame, requests: list[Reques
         return empty, results
     todo_ids = [r.request_id for r in todo]
     env_todo = env.filter(F.col("request_id").isin(todo_ids))
-    totals = {x["request_id"]: x["n"] for x in
-              pg.unpack_pages(env_todo).groupBy("request_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-    numbered = limited_arrivals(env_todo, req_df)
+    sizes = pg.page_counts(env_todo)
+    totals = {x["request_id"]: x["n"] for x in sizes.groupBy("request_id").agg(F.sum("_n").alias("n")).collect()}
+    numbered = within_limits(pg.arrival_numbers(pg.unpack_pages(env_todo), sizes), req_df)
     # Typed works are parsed once; the status check and the conversion both read them.
-    works = pg.parse_page_works(numbered).checkpoint()
+    works = pg.parse_page_works(numbered, sizes).checkpoint()
     prepared = with_identity(works).select(
         "request_id", "slice_date", "page_no", "position", "arrival_no", "seq", "status", "reason", "invalid_doi")
 

@@ -13,10 +13,12 @@ answer without status.
                .option("start", "2024-03-15").option("stop", "2024-03-18").option("request_id", "7")
                .load())
 
-Each day is one input partition, read by one task that follows the day's
-cursor. A scan with a `limit` asks its days in order in a single task, so that
-it stops as soon as it holds enough results. Write the answers before using
-them: a second read would ask again.
+Each task follows the cursors of its days one after the other. `at_once` bounds
+the number of tasks, and with it how many asks reach the catalogue at a time,
+whatever the size of the cluster. A scan with a `limit` asks its days in order
+in a single task, so that it stops as soon as it holds enough results, and asks
+for pages no larger than the limit. Write the answers before using them: a
+second read would ask again.
 """
 
 from __future__ import annotations
@@ -34,6 +36,9 @@ from bibflow.schemas import SCAN_ANSWERS
 # Upstream maximum results per page.
 PAGE_SIZE = 200
 
+# Tasks of one scan, each with one ask at a time.
+AT_ONCE = 4
+
 # Retries of one ask after its first attempt.
 RETRIES = 10
 
@@ -77,13 +82,14 @@ class CatalogAnswersReader(DataSourceReader):
         self.stop = dt.date.fromisoformat(options["stop"])
         self.request_id = int(options.get("request_id", "0"))
         self.extra = options.get("filter") or None
-        self.page_size = int(options.get("page_size", PAGE_SIZE))
         self.limit = int(options["limit"]) if options.get("limit") else None
+        self.page_size = min(int(options.get("page_size", PAGE_SIZE)), self.limit or PAGE_SIZE)
+        self.at_once = int(options.get("at_once", AT_ONCE)) if self.limit is None else 1
         self.wait = float(options.get("wait_seconds", "5"))
 
     def partitions(self) -> list[DaysPartition]:
         days = [self.start + dt.timedelta(days=i) for i in range((self.stop - self.start).days + 1)]
-        return [DaysPartition([d]) for d in days] if self.limit is None else [DaysPartition(days)]
+        return [DaysPartition(dealt) for i in range(self.at_once) if (dealt := days[i :: self.at_once])]
 
     def _attempts(self, fetch, text: str, cursor: str) -> Iterator[tuple]:
         """Each attempt of one ask until it succeeds or can't; every wait is longer than the one before."""
@@ -111,7 +117,9 @@ class CatalogAnswersReader(DataSourceReader):
                 for attempt, at, status, body in self._attempts(fetch, text, cursor):
                     yield self.request_id, self.basis, day, text, cursor, attempt, at, status, body
                 if status != 200:
-                    return
+                    if self.limit is not None:
+                        return
+                    break
                 cursor, found = page_outline(body)
                 held += found
 

@@ -4,7 +4,7 @@ A landed page is one response of a catalogue scan: `{"meta": {"count",
 "next_cursor", ...}, "results": [work, ...]}`. Pages may be landed twice,
 truncated or malformed. Everything here is a narrow projection over the pages
 table except the de-duplication of repeated page rows, which shuffles once on
-the page key.
+the page key, and the pages' sizes, which are counted in a pass of their own.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from bibflow.functions.json import json_boolean, json_integer, json_string, json_text
 from bibflow.operators.bind import bind_once
+from bibflow.workspace import shared_root
 
 PAGE_KEY = ["request_id", "slice_date", "page_no"]
 ARRIVAL_ORDER = ["request_id", "slice_date", "page_no", "position"]
@@ -118,9 +119,19 @@ def unpack_pages(pages: DataFrame) -> DataFrame:
         json_string(F.try_parse_json("work"), "$.id").alias("work_id"))
 
 
-def _page_starts(unpacked: DataFrame) -> DataFrame:
+def page_counts(pages: DataFrame) -> DataFrame:
+    """The number of results, `_n`, of each landed page that has any.
+
+    Counted in one pass, which shuffles no bodies, and kept as a checkpoint: the numbering of works reads it several times.
+    """
+    shared_root(pages.sparkSession)
+    env = pages if "reason" in pages.columns else with_envelope(pages)
+    counts = env.select(*PAGE_KEY, F.when(F.col("results").isNotNull(), F.size("results")).cast("long").alias("_size"))
+    return counts.groupBy(*PAGE_KEY).agg(F.max("_size").alias("_n")).where("_n > 0").checkpoint()
+
+
+def _page_starts(per_page: DataFrame) -> DataFrame:
     """Per page, how many works its request holds before it (`_start`), and how many earlier requests hold (`_before`)."""
-    per_page = unpacked.groupBy(*PAGE_KEY).agg((F.max("position").cast("long") + 1).alias("_n"))
     in_slice = Window.partitionBy("request_id", "slice_date").orderBy("page_no")
     per_page = per_page.withColumn("_page_start", F.sum("_n").over(in_slice) - F.col("_n"))
     per_slice = per_page.groupBy("request_id", "slice_date").agg(F.sum("_n").alias("_slice_n"))
@@ -131,18 +142,23 @@ def _page_starts(unpacked: DataFrame) -> DataFrame:
     per_request = per_request.withColumn(
         "_before", F.sum("_request_n").over(Window.orderBy("request_id")) - F.col("_request_n")).drop("_request_n")
     return (per_page.join(per_slice, ["request_id", "slice_date"]).join(per_request, "request_id")
-            .select(*PAGE_KEY, (F.col("_slice_start") + F.col("_page_start")).alias("_start"), "_before"))
+            .select(*PAGE_KEY, (F.col("_slice_start") + F.col("_page_start")).alias("_start"), "_before", "_n"))
 
 
-def arrival_numbers(unpacked: DataFrame) -> DataFrame:
-    """Number unpacked works 1, 2, ... in arrival order within each request.
+def arrival_places(counts: DataFrame) -> DataFrame:
+    """The place of every landed work, numbered 1, 2, ... in arrival order within each request, from the `page_counts` alone.
 
-    Arrival order is (request_id, slice_date, page_no, position). The running
-    counts are taken over the page-level table (one row per page, no bodies),
-    first within each day slice and then across the slices of a request, so no
-    window ever holds the works themselves.
+    Arrival order is (request_id, slice_date, page_no, position). The running counts are taken over the page-level table (one row per
+    page, no bodies), first within each day slice and then across the slices of a request, so no window ever holds the works themselves.
     """
-    return (unpacked.join(_page_starts(unpacked).drop("_before"), PAGE_KEY)
+    position = F.explode(F.sequence(F.lit(0), F.col("_n").cast("int") - 1)).alias("position")
+    return _page_starts(counts).select(*PAGE_KEY, "_start", position).select(
+        *PAGE_KEY, "position", (F.col("_start") + F.col("position") + 1).alias("arrival_no"))
+
+
+def arrival_numbers(unpacked: DataFrame, counts: DataFrame) -> DataFrame:
+    """Unpacked works with their number in arrival order (see `arrival_places`)."""
+    return (unpacked.join(_page_starts(counts).drop("_before", "_n"), PAGE_KEY)
             .withColumn("arrival_no", F.col("_start") + F.col("position") + 1)
             .drop("_start"))
 
@@ -184,11 +200,11 @@ def _authorships(v: Column) -> Column:
     return F.transform(F.try_variant_get(v, "$.authorships", "array<variant>"), authorship)
 
 
-def parse_page_works(unpacked: DataFrame) -> DataFrame:
+def parse_page_works(unpacked: DataFrame, counts: DataFrame) -> DataFrame:
     """Read unpacked page results into the typed works shape.
 
     A member of the wrong JSON type reads as null and is never coerced.
-    `seq` numbers the works in arrival order over all requests; pages may hold
+    `seq` numbers the works in arrival order over all requests, by the pages' `page_counts`; pages may hold
     any number of works.
     """
     nested = F.from_json("work", WORK_NESTED_SCHEMA)
@@ -216,7 +232,7 @@ def parse_page_works(unpacked: DataFrame) -> DataFrame:
         _strings(v, "$.related_works").alias("related_works"),
         F.col("_n.abstract_inverted_index").alias("abstract_inverted_index"),
     )
-    typed = (typed.join(_page_starts(unpacked), PAGE_KEY)
+    typed = (typed.join(_page_starts(counts), PAGE_KEY)
              .withColumn("seq", F.col("_before") + F.col("_start") + F.col("position") + 1))
     return typed.select(
         "request_id", "date_basis", "slice_date", "page_no", "position", "expected",

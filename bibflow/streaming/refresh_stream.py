@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bibflow.jobs.pages import typed_works
 from bibflow.operators import convert as cv
 from bibflow.sources import pages as pg
 
@@ -52,7 +53,7 @@ def process_batch(batch: DataFrame, batch_id: int, out: str, robot_version: str
     env = pg.landed(pages).checkpoint()
     pg.quarantine_bad_pages(env).write.parquet(f"{out}/quarantine_pages/attempt={attempt}")
     # Only readable pages are converted; unreadable ones stay in quarantine.
-    works = pg.parse_page_works(pg.unpack_pages(env.filter(F.col("reason").isNull())))
+    works = typed_works(env.filter(F.col("reason").isNull()))
     prepared = cv.convertible(cv.prepare(works, data_source))
     (prepared.select("request_id", "slice_date", "page_no", "position", "status",
                      cv.json_line(data_source, robot_version).alias("line"))

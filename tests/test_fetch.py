@@ -4,6 +4,7 @@ import pytest
 
 from bibflow.jobs.pages import completeness, scan_work_pages
 from bibflow.jobs.scans import scan_catalogue
+from bibflow.sources.fetch import CatalogAnswersReader
 from bibflow.workspace import new_run_folder
 from tests.fixtures.recorded_api import calls
 from tests.tables import write_tables
@@ -44,6 +45,17 @@ def test_a_limit_holds_for_the_whole_scan(scan):
     assert len(calls()) == 4
 
 
+def test_few_asks_at_a_time_and_small_pages_for_small_limits(scan):
+    reader = lambda **more: CatalogAnswersReader({"fetcher": "tests:none", "start": "2024-03-01", "stop": "2024-03-30", **more})
+    parts = reader(at_once="3").partitions()
+    assert len(parts) == 3 and sorted(d.day for p in parts for d in p.days) == list(range(1, 31))
+    assert [reader(**o).page_size for o in ({}, {"limit": "7"}, {"limit": "900"})] == [200, 7, 200]
+    assert len(reader(limit="7", at_once="3").partitions()) == 1
+    # The day after one that fails is asked all the same.
+    scan("2024-03-20", "2024-03-21", at_once=1)
+    assert len(calls()) == 4
+
+
 def test_a_further_filter_is_sent(scan):
     assert scan("2024-03-17", "2024-03-17", filter="type:review").count() == 3
     assert calls()[0] == "from_created_date:2024-03-17,to_created_date:2024-03-17,type:review *"
