@@ -54,7 +54,7 @@ def character_grams(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]
         points = np.frombuffer(block.tobytes().decode().encode("utf-32-le"), np.uint32)
         at = np.flatnonzero((block & 0xC0) != 0x80) + first
         point = np.where(_letters()[points], points, np.uint32(32)).astype(np.uint64)
-        row = np.searchsorted(rows, at, "right") - 1
+        row = np.repeat(np.arange(len(rows) - 1), np.diff(np.searchsorted(at, rows)))
         starts = int(np.searchsorted(at, last))
         slots, owners = [], []
         for n in (2, 3):

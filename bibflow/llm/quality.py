@@ -59,7 +59,7 @@ def indicators(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     # Runs of characters are as many as bytes, so they are taken in blocks that share their last three bytes with the next.
     for lo in range(0, len(data), SHAPE_BYTES):
         kind = SHAPES[data[lo : lo + SHAPE_BYTES + 3]].astype(np.uint64)
-        mark(kind, np.searchsorted(rows, np.arange(lo, lo + len(kind)), "right") - 1, 4, 3)
+        mark(kind, np.repeat(np.arange(len(rows) - 1), np.diff(np.clip(rows - lo, 0, len(kind)))), 4, 3)
     row, slot = np.nonzero(seen)
     return slot, row
 
