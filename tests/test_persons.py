@@ -4,9 +4,11 @@ import random
 import re
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from bibflow.jobs.authors import match_authors
+from bibflow.operators import persons
 from tests.tables import work, write_tables
 
 
@@ -66,3 +68,23 @@ def test_initial_joins_longer_names_only_across_works(spark):
     assert got[2, 1] == (2, 1) and got[5, 1] == (5, 1)
     assert got[4, 1] == (4, 1) and got[4, 2] == (4, 2)
     assert match_authors(spark, write_tables(spark)).count() == 0
+
+
+def test_persons_match_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(persons, "BLOCK_MENTIONS", 20)
+    # Names and ORCIDs are made up for the test.
+    draw = random.Random(5)
+    name = lambda: f"{draw.choice(['Ana', 'A', 'Al', 'Bo', 'B'])} {draw.choice(['Roe', 'Li', 'Poe', 'Fox', 'Low', 'Kay'])}"
+    works = {seq: [(name(), draw.choice([None, None, "o1", "o2"])) for _ in range(draw.choice([1, 2, 3, 9]))] for seq in range(40)}
+    assert {tuple(r) for r in match_authors(spark, tables_of(spark, works)).collect()} == compare_all(works)
+
+
+def test_pairs_of_large_works_give_a_row_for_each_mention(monkeypatch):
+    monkeypatch.setattr(persons, "PAIRS_AT_ONCE", 100)
+    # Names are made up for the test.
+    mentions = [{"seq": seq, "ordinal": n, "orcid": None, "name": f"ana n{n}", "last": f"n{n}", "first": "ana", "initial": "a", "bare": False}
+                for seq in (4, 7, 9) for n in range(1, 61)]
+    schema = pa.schema([("seq", pa.int64()), ("ordinal", pa.int32()), ("orcid", pa.string()), *[(c, pa.string()) for c in ("name", "last", "first", "initial")], ("bare", pa.bool_())])
+    peers = pa.Table.from_pylist([{"seq": m["seq"], "peer": m["name"], "n": 1} for m in mentions])
+    found = persons._match_block(peers, pa.Table.from_pylist(mentions, schema)).to_pylist()
+    assert sorted(tuple(r.values()) for r in found) == [(seq, n, 4, n, None, None) for seq in (7, 9) for n in range(1, 61)]
