op9_near_dedup: Compare small groups of near copies in small matrices

Symptom: Grouping near copies spent most of its processor time on groups of two or three documents.
Evidence: Comparing sets took 107 of about 185 task seconds on 0.51 GB; 9,203 of 10,630 groups were pairs, and each filled a matrix of 2 million columns for a few hundred shared shingles.
Fix: The matrix is only as wide as the shingles that the sets share; wide ones are still taken in steps of the same size.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 582 -> 436 s, shuffle 1.38 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 28 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5684 -> 1790 s, shuffle 14.23 -> 14.23 GB, spill 0.00 -> 0.00 GB, read 12.23 -> 12.23 GB, longest task 159 -> 18 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 0.6 GB of input CPU 587 -> 400 s, shuffle 0.87 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 26 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -90,10 +90,11 @@ def link_block(table: pa.Table, percent: int) -> pa.Table:
     order = np.argsort(shingle, kind="stable")
     row, shingle = row[order], shingle[order]
     common = np.zeros((len(left), len(right)))
+    held = int(shingle[-1]) + 1 if len(shingle) else 0
     step = max(1, (1 << 22) // len(sets))
-    for lo in range(0, int(shingle[-1]) + 1 if len(shingle) else 0, step):
+    for lo in range(0, held, step):
         a, z = np.searchsorted(shingle, [lo, lo + step])
-        holds = np.zeros((len(sets), step), np.float32)
+        holds = np.zeros((len(sets), min(step, held - lo)), np.float32)
         holds[row[a:z], shingle[a:z] - lo] = 1
         common += holds[left] @ holds[right].T
     linked = 100 * common >= percent * (size[left][:, None] + size[right] - common)
