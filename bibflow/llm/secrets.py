op6_secret_scans: Scan only texts that hold a trace of a secret

Symptom: Finding secrets took 212 CPU seconds a GB, though hardly any text holds one.
Evidence: Nearly all of it was three regular expressions stepping through every character in Python; 1,146 of 51,282 texts hold anything they could match.
Fix: Arrow first searches the text column for what every secret has: a name with a colon or equals sign, the word bearer, a key's prefix, 24 hexadecimal digits, or an address with a password. Only texts with such a trace are scanned, by the same rules as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 302 -> 120 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 23 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2073 -> 347 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 51 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 171 -> 120 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -8,6 +8,7 @@ from bisect import bisect_right
 from itertools import accumulate
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from bibflow.llm.texts import add_columns
@@ -22,15 +23,22 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 PART = r"""(?:[^\s"'&,;<]|[&,;](?![\w\x20]{1,40}=)|<(?![a-z/]))"""
 #: `pass` at the end of a longer name, but not of a common word such as compass or bypass.
 PASS = r"(?<!com)(?<!by)(?<!sur)(?<!tres)(?<!over)(?<!under)pass"
+#: Other names that a credential is given to.
+NAMES = "password|passwd|passphrase|pwd|secret|token|credentials?|auth|(?:api|private|access|secret)[_-]?key"
 #: Places where a credential stands, with the whole value: after a name (which may have a prefix), in authorization headers, and in the user part of an address.
 #: The first characters are looked at ahead of the rest, which makes the search three times as fast.
 CONTEXT = re.compile(
-    rf"""(?=[patsc:b])(?:(?:password|passwd|passphrase|{PASS}|pwd|secret|token|credentials?|auth|(?:api|private|access|secret)[_-]?key)["']?\x20*[:=]\x20*"""
+    rf"""(?=[patsc:b])(?:(?:{NAMES}|{PASS})["']?\x20*[:=]\x20*"""
     rf"""(?:"([^"\s]{{8,}})"|'([^'\s]{{8,}})'|["']?({PART}{{8,}}))|\bbearer\x20+([^\s"'<>@,;]{{8,}})"""
     # What follows a colon in an address is a port, or a password with an @ after it; it may hold a slash that should have been escaped.
     rf"""|://[^\s/:@]*:(?!\d{{1,5}}[/?\#])(?:([^\s/?\#"'<>]{{8,}})|((?:(?!://)[^\s"'<>@,;]){{8,}}+))@)""",
     re.I | re.A,
 )
+#: What every text with a match of ASSIGN, ACCESS, HEX or CONTEXT holds. Arrow searches a column for it in a fraction of the time that they take.
+TRACE = (
+    rf"""(?i:(?:{NAMES}|pass)["']?\x20*[:=]|bearer\x20)|AKIA[A-Z0-9]{{16}}|[0-9a-f]{{24}}"""
+    r"""|://[^\s/:@]*:[^\s"'<>]{8,}@"""
+)
 #: Groups of CONTEXT whose value has no mark at its end, so that punctuation after it isn't part of it.
 OPEN = (3, 4)
 #: Common passwords and words in them, the most common first.
@@ -154,6 +162,11 @@ def scan_text(text: str) -> list[tuple[str, int, int, int, float | None]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def may_hold_secrets(texts: pa.Array) -> list[bool]:
+    """Whether each text is worth a scan: `scan_text` finds nothing in the others, null ones among them."""
+    return pc.fill_null(pc.match_substring_regex(texts, TRACE), False).to_pylist()
+
+
 def find_secrets(docs: DataFrame, keep: list[str], text_col: str = "text") -> DataFrame:
     """Find the secrets of every whole text, as `secrets`: kind, start, end (characters, end exclusive), value_start, guesses.
 
@@ -165,7 +178,9 @@ def find_secrets(docs: DataFrame, keep: list[str], text_col: str = "text") -> Da
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("value_start", pa.int32()), ("guesses", pa.float64())]))
 
     def find(piece: pa.RecordBatch) -> list[pa.Array]:
-        return [pa.array([[dict(zip(names, s)) for s in scan_text(text or "")] for text in piece[text_col].to_pylist()], kind)]
+        texts = piece[text_col]
+        scanned = zip(texts.to_pylist(), may_hold_secrets(texts))
+        return [pa.array([[dict(zip(names, s)) for s in scan_text(text)] if worth else [] for text, worth in scanned], kind)]
 
     return add_columns(docs, find, FIELDS, keep, text_col)
 
@@ -178,9 +193,9 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[secret
 
     def redact(piece: pa.RecordBatch) -> list[pa.Array]:
         texts = []
-        for text in piece[text_col].to_pylist():
+        for text, worth in zip(piece[text_col].to_pylist(), may_hold_secrets(piece[text_col])):
             parts, at = [], 0
-            for _, _, end, value, _ in sorted(scan_text(text or ""), key=lambda s: s[3]):
+            for _, _, end, value, _ in sorted(scan_text(text) if worth else [], key=lambda s: s[3]):
                 if value >= at:
                     parts += [text[at:value], mark]
                 at = max(at, end)
